@@ -11,7 +11,6 @@ fresh folder of its own under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,10 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) on whatever file system holds ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one job's outputs."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/out/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    make_dirs(spark, path)
     return path

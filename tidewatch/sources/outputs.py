@@ -13,13 +13,13 @@ from tidewatch.session import new_output_dir
 
 
 def write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame],
-                 fmt: str = "parquet") -> dict[str, str]:
+                 fmt: str = "parquet", options: dict[str, str] | None = None) -> dict[str, str]:
     """Write each DataFrame under a fresh folder; returns name -> path."""
     root = new_output_dir(spark, label)
     paths = {}
     for name, df in tables.items():
         path = f"{root}/{name}"
-        df.write.mode("errorifexists").format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
         paths[name] = path
     return paths
 
