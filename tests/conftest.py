@@ -19,8 +19,13 @@ def data_root() -> str:
     return root
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package too, so they need the repository on their path.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="tidewatch-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tidewatch-tests")

@@ -4,7 +4,7 @@ WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY updated_at DESC, payload DESC) AS rn
     FROM workspace_objects
-    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
   ) WHERE rn = 1 AND NOT is_deleted
 ),
 rules AS (
