@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.jobs import AS_OF
 from tidewatch.operators import monitors as M
 from tidewatch.operators import schedules as S
+from tidewatch.operators.records import flatten_monitor_records
 from tidewatch.sources.outputs import read_back, write_tables
 from tidewatch.sources.tables import Workspace
 
@@ -94,3 +95,8 @@ def schedule_overlaps(spark: SparkSession, data_dir: str, threshold: int = 5) ->
     per, wide = S.schedule_overlaps(read_back(spark, paths["runs"]), threshold)
     out = write_tables(spark, "schedule_overlaps", {"overlaps": per, "wide": wide})
     return read_back(spark, out["overlaps"])
+
+
+def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf paths and text values of every monitor's nested definition."""
+    return flatten_monitor_records(Workspace(spark, data_dir).monitor_defs)
