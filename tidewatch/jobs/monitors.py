@@ -9,6 +9,8 @@ from tidewatch.jobs import AS_OF
 from tidewatch.operators import monitors as M
 from tidewatch.operators import schedules as S
 from tidewatch.operators.records import flatten_monitor_records
+from tidewatch.session import new_output_dir
+from tidewatch.sources import specs
 from tidewatch.sources.outputs import read_back, write_tables
 from tidewatch.sources.tables import Workspace
 
@@ -100,3 +102,15 @@ def schedule_overlaps(spark: SparkSession, data_dir: str, threshold: int = 5) ->
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf paths and text values of every monitor's nested definition."""
     return flatten_monitor_records(Workspace(spark, data_dir).monitor_defs)
+
+
+def write_monitor_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every live monitor as YAML, one document per namespace, and
+    return what the files hold: monitors per (namespace, monitor_type),
+    read back from the written folder."""
+    ws = Workspace(spark, data_dir)
+    path = f"{new_output_dir(spark, 'monitor_specs')}/specs"
+    specs.write_monitor_specs(M.live(ws.monitor_defs), path)
+    back = specs.read_monitor_specs(spark, path)
+    return back.groupBy("namespace", "monitor_type").agg(F.count("*").alias("monitors"),
+                                                         F.count_if(F.col("error").isNotNull()).alias("errors"))

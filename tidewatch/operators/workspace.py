@@ -199,57 +199,102 @@ def mapping_template(assets: DataFrame, tags: DataFrame, monitors: DataFrame,
 
 
 def _current_groups(objects: DataFrame, kind: str) -> DataFrame:
+    """Current groups of a kind by name key -- trimmed and lower-cased, the
+    smallest object_id when a key repeats: (gk, object_id, description)."""
     cur = current_objects(objects, [kind])
     p = F.from_json("payload", MEMBERS_SCHEMA)
-    return cur.select("object_id", "name", p["description"].alias("description"),
-                      F.coalesce(p["members"], F.array().cast("array<string>")).alias("members"))
+    cur = cur.select(name_key("name").alias("gk"), "object_id", p["description"].alias("description"))
+    return earliest_by(cur, ["gk"], [F.col("object_id")], ["object_id", "description"])
 
 
-def _sheet_groups(rows: DataFrame, name_col: str, desc_col: str, member_col: str) -> DataFrame:
-    """Sheet rows grouped by name: sorted distinct non-blank members and the
-    first non-blank description (by ``seq``)."""
-    r = rows.select(strip_ws(name_col).alias("name"), blank_to_null(desc_col).alias("description"),
-                    blank_to_null(member_col).alias("member"), "seq")
-    members = r.groupBy("name").agg(F.array_sort(F.collect_set("member")).alias("sheet_members"))
-    desc = earliest_by(r.where(F.col("description").isNotNull()), ["name"], [F.col("seq")],
-                       ["description"]).withColumnRenamed("description", "sheet_description")
-    return members.join(desc, "name", "left")
+def _current_members(objects: DataFrame, kind: str, groups: DataFrame) -> DataFrame:
+    """(gk, member, k) for the members of the chosen current groups."""
+    cur = current_objects(objects, [kind])
+    p = F.from_json("payload", MEMBERS_SCHEMA)
+    m = cur.join(groups.select("object_id"), "object_id", "left_semi").select(
+        name_key("name").alias("gk"), F.explode(p["members"]).alias("member"))
+    return m.where(F.col("member").isNotNull()).withColumn("k", F.lower(strip_ws("member")))
+
+
+def _sheet_rows(rows: DataFrame, name_col: str, desc_col: str, member_col: str) -> tuple[DataFrame, DataFrame]:
+    """Sheet rows as (groups, members).  groups: one row per name key (gk,
+    trimmed and lower-cased) with the first spelling of the name and the
+    first non-blank description by seq; members: distinct (gk, k) with the
+    first spelling of each member."""
+    r = rows.where(~is_blank(name_col)).select(
+        name_key(name_col).alias("gk"), strip_ws(name_col).alias("name"),
+        blank_to_null(desc_col).alias("description"), blank_to_null(member_col).alias("member"), "seq")
+    names = earliest_by(r, ["gk"], [F.col("seq")], ["name"])
+    desc = earliest_by(r.where(F.col("description").isNotNull()), ["gk"], [F.col("seq")], ["description"])
+    groups = names.join(desc.withColumnRenamed("description", "sheet_description"), "gk", "left")
+    members = earliest_by(r.where(F.col("member").isNotNull()).withColumn("k", F.lower("member")),
+                          ["gk", "k"], [F.col("seq")], ["member"])
+    return groups, members
+
+
+def _group_plan(groups: DataFrame, current: DataFrame) -> DataFrame:
+    j = groups.join(current, "gk", "left")
+    return j.select("gk", "name", "object_id",
+                    F.when(F.col("object_id").isNull(), "create").otherwise("update").alias("action"),
+                    F.coalesce("sheet_description", "description").alias("new_description"))
+
+
+def _with_empty_groups(plan_groups: DataFrame, members: DataFrame) -> DataFrame:
+    rows = plan_groups.join(members, "gk")
+    empty = (plan_groups.join(members.select("gk").distinct(), "gk", "left_anti")
+             .withColumn("member", F.lit(None).cast("string"))
+             .withColumn("member_action", F.lit(None).cast("string")))
+    return rows.unionByName(empty).select("name", "object_id", "action", "new_description", "member",
+                                          "member_action")
 
 
 def plan_domains(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Domain sheet rows (domain_name, domain_description, asset_mcon, seq):
-    new names are 'create'; an existing name is always 'update', with its
-    members unioned with the sheet's and the first non-blank description,
-    else the existing one."""
-    sheet = _sheet_groups(rows.where(~is_blank("domain_name")), "domain_name", "domain_description",
-                          "asset_mcon")
-    cur = _current_groups(objects, "domain").withColumn("name", strip_ws("name"))
-    cur = earliest_by(cur, ["name"], [F.col("object_id")], ["object_id", "description", "members"])
-    j = sheet.join(cur, "name", "left")
-    return j.select(
-        "name", "object_id",
-        F.when(F.col("object_id").isNull(), "create").otherwise("update").alias("action"),
-        F.coalesce("sheet_description", "description").alias("new_description"),
-        F.array_sort(F.array_union(F.coalesce("members", F.array().cast("array<string>")),
-                                   "sheet_members")).alias("new_members"))
+    """Domain sheet rows (domain_name, domain_description, asset_mcon, seq).
+
+    Names match trimmed and case-blind.  A new name is 'create'; an existing
+    one is always 'update'.  Members
+    are the union of the existing ones ('keep') and the sheet's ('add'),
+    compared case-blind; the description is the sheet's first non-blank
+    one, else the existing one.  The plan is long: one row per (domain,
+    member), and a domain left without members has one row with a null
+    member, so no domain's member list is ever held in one row.
+    """
+    groups, sheet_members = _sheet_rows(rows, "domain_name", "domain_description", "asset_mcon")
+    plan_groups = _group_plan(groups, _current_groups(objects, "domain"))
+    touched = plan_groups.where(F.col("object_id").isNotNull())
+    existing = _current_members(objects, "domain", touched)
+    existing = earliest_by(existing, ["gk", "k"], [F.col("member")], ["member"])
+    members = (existing.withColumn("member_action", F.lit("keep"))
+               .unionByName(sheet_members.join(existing.select("gk", "k"), ["gk", "k"], "left_anti")
+                            .withColumn("member_action", F.lit("add")))
+               .drop("k"))
+    return _with_empty_groups(plan_groups, members)
 
 
 def plan_products(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Data product sheet rows (data_product_name, data_product_description,
-    asset_mcon, seq) against current products by name: a non-empty member
-    list replaces the old one, an empty one leaves it; the first non-blank
-    description wins, else the existing one."""
-    sheet = _sheet_groups(rows.where(~is_blank("data_product_name")), "data_product_name",
-                          "data_product_description", "asset_mcon")
-    cur = _current_groups(objects, "data_product")
-    cur = earliest_by(cur, ["name"], [F.col("object_id")], ["object_id", "description", "members"])
-    j = sheet.join(cur, "name", "left")
-    new_members = F.when(F.size("sheet_members") > 0, F.col("sheet_members")).otherwise(
-        F.coalesce("members", F.array().cast("array<string>")))
-    return j.select("name", "object_id",
-                    F.when(F.col("object_id").isNull(), "create").otherwise("update").alias("action"),
-                    F.coalesce("sheet_description", "description").alias("new_description"),
-                    new_members.alias("new_members"))
+    asset_mcon, seq) against current products by name.
+
+    A product with members in the sheet gets exactly those: existing ones
+    are 'keep', new ones 'add', the others 'remove'.  A product without
+    sheet members keeps its members.  The first non-blank description wins,
+    else the existing one.  Long form, as in :func:`plan_domains`.
+    """
+    groups, sheet_members = _sheet_rows(rows, "data_product_name", "data_product_description", "asset_mcon")
+    plan_groups = _group_plan(groups, _current_groups(objects, "data_product"))
+    touched = plan_groups.where(F.col("object_id").isNotNull())
+    existing = _current_members(objects, "data_product", touched)
+    existing = earliest_by(existing, ["gk", "k"], [F.col("member")], ["member"])
+    replacing = sheet_members.select("gk").distinct()
+    in_sheet = sheet_members.select("gk", "k").withColumn("listed", F.lit(True))
+    old = (existing.join(in_sheet, ["gk", "k"], "left")
+           .join(replacing.withColumn("replaced", F.lit(True)), "gk", "left")
+           .select("gk", "k", "member",
+                   F.when(F.col("replaced").isNull() | F.col("listed").isNotNull(), "keep")
+                   .otherwise("remove").alias("member_action")))
+    new = (sheet_members.join(existing.select("gk", "k"), ["gk", "k"], "left_anti")
+           .withColumn("member_action", F.lit("add")))
+    return _with_empty_groups(plan_groups, old.unionByName(new).drop("k"))
 
 
 def plan_audiences(rows: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:

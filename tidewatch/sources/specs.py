@@ -68,10 +68,9 @@ def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
                         F.concat(F.lit("  - "), body).alias("line"))
     sections = m.groupBy("namespace", "section").agg(F.min("seq").alias("seq"))
     ns = m.groupBy("namespace").agg(F.min("seq").alias("seq"))
+    quoted = F.regexp_extract(F.to_json(F.array("namespace")), r"^\[(.*)\]$", 1)
     head = ns.select("namespace", F.lit("").alias("section"), F.lit(0).alias("rank"), "seq",
-                     F.concat(F.lit("namespace: "), F.to_json(F.array("namespace")).substr(F.lit(2), F.lit(10**6))
-                              ).alias("line"))
-    head = head.withColumn("line", F.regexp_replace("line", r"\]$", ""))
+                     F.concat(F.lit("namespace: "), quoted).alias("line"))
     root = ns.select("namespace", F.lit("").alias("section"), F.lit(1).alias("rank"), "seq",
                      F.lit(f"{root_key}:").alias("line"))
     sec = sections.select("namespace", "section", F.lit(2).alias("rank"), "seq",
