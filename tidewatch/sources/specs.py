@@ -42,13 +42,18 @@ SPEC_FIELDS = ("monitor_id", "name", "description", "warehouse_id", "entities",
 
 
 def _pruned(c: Column, dtype) -> Column:
-    """The value with blank strings as null and empty arrays as null, at
-    every level, so ``to_json`` (which drops nulls) leaves them out."""
+    """The value with blank strings, empty arrays and structs without any
+    filled field as null, at every level, so ``to_json`` (which drops nulls)
+    leaves them out."""
     if isinstance(dtype, StringType):
         return F.when(F.length(F.regexp_replace(c, r"^\s+|\s+$", "")) > 0, c)
     if isinstance(dtype, StructType):
-        fields = [_pruned(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
-        return F.when(c.isNotNull(), F.struct(*fields))
+        fields = [_pruned(c.getField(f.name), f.dataType) for f in dtype.fields]
+        filled = F.lit(False)
+        for f in fields:
+            filled = filled | f.isNotNull()
+        return F.when(c.isNotNull() & filled,
+                      F.struct(*[f.alias(d.name) for f, d in zip(fields, dtype.fields)]))
     if isinstance(dtype, ArrayType):
         inner = F.transform(c, lambda e: _pruned(e, dtype.elementType))
         return F.when(F.size(c) > 0, inner)
