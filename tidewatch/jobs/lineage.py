@@ -43,9 +43,10 @@ def lineage_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     edge_list, vertices = L.lineage_edge_list(ws.catalog_assets, ws.lineage_edges)
     paths = write_tables(spark, "lineage_edge_list", {"edges": edge_list}, fmt="parquet")
+    written = read_back(spark, paths["edges"])
     write_tables(spark, "lineage_edge_list_csv",
-                 {"edges": edge_list.coalesce(1), "vertices": vertices.coalesce(1)}, fmt="csv")
-    return read_back(spark, paths["edges"])
+                 {"edges": written, "vertices": vertices}, fmt="csv", options={"header": "true"})
+    return written
 
 
 def connected_assets_within_levels(spark: SparkSession, data_dir: str) -> DataFrame:

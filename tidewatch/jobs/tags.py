@@ -17,7 +17,7 @@ def export_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = T.export_tags(ws.tag_assignments, ws.catalog_assets)
     paths = write_tables(spark, "export_tags", {"tags": tags})
     out = read_back(spark, paths["tags"])
-    write_tables(spark, "export_tags_csv", {"tags": out.coalesce(1)}, fmt="csv", options={"header": "true"})
+    write_tables(spark, "export_tags_csv", {"tags": out}, fmt="csv", options={"header": "true"})
     return out
 
 

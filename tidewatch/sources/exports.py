@@ -79,7 +79,7 @@ def export_workspace(spark: SparkSession, entities: Mapping[str, tuple[DataFrame
     manifest = []
     for name, (df, fmt) in entities.items():
         target = f"{path}/{name}"
-        writer = df.coalesce(1).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.format(fmt).save(target)
