@@ -68,3 +68,9 @@ def tag_key_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmonitored_important_assets(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     ws = Workspace(spark, data_dir)
     return C.unmonitored_important_assets(ws.catalog_assets, ws.monitor_defs, top)
+
+
+def warehouse_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse: tables, flagged, watched, muted and incident-touched counts."""
+    ws = Workspace(spark, data_dir)
+    return C.warehouse_coverage_summary(ws.catalog_assets, ws.monitor_defs, ws.incident_events)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.jobs import AS_OF
 from tidewatch.operators import lineage as L
 from tidewatch.sources.outputs import read_back, write_tables
 from tidewatch.sources.tables import Workspace
@@ -78,3 +79,10 @@ def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     return L.incident_blast_radius(ws.catalog_assets, ws.lineage_edges, ws.incident_events)
+
+
+def report_upstream_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live report: upstream tables, how many are stale (no update in a
+    day, or never), and the largest staleness in minutes, at AS_OF."""
+    ws = Workspace(spark, data_dir)
+    return L.report_upstream_staleness(ws.catalog_assets, ws.lineage_edges, ws.table_stats, AS_OF)

@@ -239,3 +239,26 @@ def unmonitored_important_assets(assets: DataFrame, monitors: DataFrame, top: in
     w = Window.orderBy(F.col("importance").desc(), F.col("asset_id").asc())
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "asset_id",
                            "full_table_id", "importance")
+
+
+def warehouse_coverage_summary(assets: DataFrame, monitors: DataFrame, events: DataFrame) -> DataFrame:
+    """Per warehouse, over live non-report assets: tables, tables flagged as
+    monitored, tables a live monitor names (entities or query entities),
+    muted tables, tables with an open incident, and the watched share in
+    percent (half up to two decimals).  Every input is reduced to distinct
+    table keys before it meets the catalog."""
+    from tidewatch.operators.incidents import open_table_events
+    watched = watched_table_keys(monitors).select("table_key").distinct().withColumn("watched", F.lit(True))
+    incident = (open_table_events(events).select("table_key").distinct()
+                .withColumn("open_incident", F.lit(True)))
+    a = (live(assets).where(~is_report())
+         .select("warehouse_name", "is_monitored", "is_muted", name_key("full_table_id").alias("table_key"))
+         .join(watched, "table_key", "left").join(incident, "table_key", "left"))
+    per = a.groupBy("warehouse_name").agg(
+        F.count("*").alias("tables"),
+        F.count_if("is_monitored").alias("flagged_monitored"),
+        F.count_if(F.coalesce("watched", F.lit(False))).alias("watched_tables"),
+        F.count_if("is_muted").alias("muted_tables"),
+        F.count_if(F.coalesce("open_incident", F.lit(False))).alias("tables_with_open_incidents"))
+    pct = F.round(F.col("watched_tables").cast("decimal(38,10)") * 100 / F.col("tables"), 2).cast("double")
+    return per.withColumn("watched_pct", pct)

@@ -347,3 +347,28 @@ def lineage_components(assets: DataFrame, edges: DataFrame, max_rounds: int = 10
     return (labels.join(sizes, "c")
             .select(F.col("v").alias("asset_id"), F.col("c").alias("component_id"),
                     "component_size"))
+
+
+def report_upstream_staleness(assets: DataFrame, edges: DataFrame, stats: DataFrame, as_of,
+                              max_minutes: int = 1440) -> DataFrame:
+    """How stale the inputs of each live report are at ``as_of``.
+
+    Upstream tables as in :func:`report_upstream_tables`.  A table's last
+    update is its latest non-null ``last_modified`` at or before ``as_of``
+    (reduced per asset before the join, so the measurement history never
+    meets the lineage); staleness is the whole minutes since then.  A table
+    is stale when staleness exceeds ``max_minutes`` or it never updated.
+    One row per live report with an upstream table.
+    """
+    up = report_upstream_tables(assets, edges).select("report_id", F.col("table_id").alias("asset_id"))
+    last = (stats.where(F.col("last_modified").isNotNull() & (F.col("last_modified") <= F.lit(as_of)))
+            .groupBy("asset_id").agg(F.max("last_modified").alias("last_update")))
+    minutes = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("last_update"))
+                      / 60_000_000).cast("bigint")
+    j = up.join(last, "asset_id", "left").withColumn("staleness", minutes)
+    stale = F.col("staleness").isNull() | (F.col("staleness") > max_minutes)
+    return j.groupBy("report_id").agg(
+        F.count("*").alias("upstream_tables"),
+        F.count_if(stale).alias("stale_tables"),
+        F.count_if(F.col("staleness").isNull()).alias("never_updated"),
+        F.max("staleness").alias("max_staleness_minutes"))
