@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.jobs import AS_OF
 from tidewatch.operators import lineage as L
+from tidewatch.session import new_output_dir
+from tidewatch.sources.graph import write_graph
 from tidewatch.sources.outputs import read_back, write_tables
 from tidewatch.sources.tables import Workspace
 
@@ -42,11 +45,11 @@ def reports_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct live edges with urns; writes the edge list and vertex list as CSV."""
     ws = Workspace(spark, data_dir)
-    edge_list, vertices = L.lineage_edge_list(ws.catalog_assets, ws.lineage_edges)
+    edge_list, _ = L.lineage_edge_list(ws.catalog_assets, ws.lineage_edges)
     paths = write_tables(spark, "lineage_edge_list", {"edges": edge_list}, fmt="parquet")
     written = read_back(spark, paths["edges"])
-    write_tables(spark, "lineage_edge_list_csv",
-                 {"edges": written, "vertices": vertices}, fmt="csv", options={"header": "true"})
+    live = ws.catalog_assets.where(~F.col("is_deleted"))
+    write_graph(live, written, f"{new_output_dir(spark, 'lineage_graph')}/graph")
     return written
 
 

@@ -114,3 +114,9 @@ def write_monitor_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     back = specs.read_monitor_specs(spark, path)
     return back.groupBy("namespace", "monitor_type").agg(F.count("*").alias("monitors"),
                                                          F.count_if(F.col("error").isNotNull()).alias("errors"))
+
+
+def renumber_monitors(spark: SparkSession, data_dir: str, key: str = "migrated") -> DataFrame:
+    """New unique names '<type>_<key>_<n>' for every named monitor, per
+    namespace and type, as needed before moving monitors between namespaces."""
+    return M.renumber_monitors(Workspace(spark, data_dir).monitor_defs, key)

@@ -26,10 +26,20 @@ def live(assets: DataFrame) -> DataFrame:
 
 def select_assets(assets: DataFrame, warehouse_name: str | None = None, project: str | None = None,
                   dataset: str | None = None, search: str | None = None,
-                  monitored: bool | None = None) -> DataFrame:
+                  monitored: bool | None = None, domain: str | None = None,
+                  objects: DataFrame | None = None) -> DataFrame:
     """Live assets passing every given filter (absent filters are skipped).
-    ``search`` is a case-insensitive substring of full_table_id."""
+    ``search`` is a case-insensitive substring of full_table_id; ``domain``
+    keeps members of the current domain of that name (trimmed, case-blind),
+    read from the configuration ``objects``."""
     df = live(assets)
+    if domain is not None:
+        if objects is None:
+            raise ValueError("a domain filter needs the configuration objects")
+        doms = current_objects(objects, ["domain"]).where(name_key("name") == domain.strip().lower())
+        members = (doms.select(F.explode(F.from_json("payload", "struct<members:array<string>>")["members"])
+                               .alias("m")).select(F.lower("m").alias("k")).distinct())
+        df = df.withColumn("k", F.lower("urn")).join(members, "k", "left_semi").drop("k")
     if warehouse_name is not None:
         df = df.where(F.col("warehouse_name") == warehouse_name)
     if project is not None:

@@ -29,10 +29,17 @@ def _any_contains(arr, text: str):
 
 
 def select_monitors(monitors: DataFrame, types=None, warehouse_id=None, namespace=None,
-                    audiences=None, tags=None, managed=None, replaces_default=None) -> DataFrame:
+                    audiences=None, tags=None, managed=None, replaces_default=None,
+                    tables=None) -> DataFrame:
     """Live monitors passing every given filter.  List filters match when any
-    element matches; a tag filter is 'name' (matches on name) or 'name=value'."""
+    element matches; a tag filter is 'name' (matches on name) or 'name=value';
+    ``tables`` matches monitors with an entity among those names (trimmed,
+    case-blind)."""
     df = live(monitors)
+    if tables is not None:
+        keys = F.array(*[F.lit(t.strip().lower()) for t in tables])
+        df = df.where(F.exists(F.coalesce("entities", F.array().cast("array<string>")),
+                               lambda e: F.array_contains(keys, F.lower(F.regexp_replace(e, r"^\s+|\s+$", "")))))
     if types is not None:
         df = df.where(F.col("monitor_type").isin(list(types)))
     if warehouse_id is not None:
@@ -130,6 +137,18 @@ def name_monitors(monitors: DataFrame) -> DataFrame:
     return named.where(F.col("name").isNull()).select("monitor_id", "new_name")
 
 
+def renumber_monitors(monitors: DataFrame, key: str) -> DataFrame:
+    """Unique names for named monitors before moving them between namespaces:
+    within each namespace and section (lower-cased type), the named monitors
+    in seq order become '<section>_<key>_<n>', n counting from 1.  Unnamed
+    monitors keep no name."""
+    named = monitors.where(F.col("name").isNotNull())
+    w = Window.partitionBy("namespace", "monitor_type").orderBy("seq")
+    n = F.row_number().over(w).cast("string")
+    return named.select("monitor_id", F.col("name").alias("old_name"),
+                        F.concat_ws("_", F.lower("monitor_type"), F.lit(key), n).alias("new_name"))
+
+
 def promote_monitors(monitors: DataFrame, target: str) -> DataFrame:
     """Hand-made monitors tagged ready_for_promotion, renamed 'promoted_' + 8 hex
     of the MD5 of their id, with the promotion and team tags removed; 'skip'
