@@ -68,12 +68,18 @@ def workspace_import(spark: SparkSession, plans: Mapping[str, tuple[DataFrame, S
                      inputs: Mapping[str, tuple[DataFrame, Sequence[str]]], root: str | None = None) -> DataFrame:
     """Validate, plan and commit every entity in entity order.
 
-    ``inputs`` maps an entity to its input rows and required columns.
-    Returns one row per entity: its validity, invalid input rows, plan
-    counts per action, rows committed and the folder they went to.
+    ``inputs`` maps an entity to its input rows and required columns.  The
+    combined plan is computed once and written (partitioned by entity);
+    counts and commits read that copy.  Returns one row per entity: its
+    validity, invalid input rows, plan counts per action, rows committed and
+    the folder they went to.
     """
     root = root or new_output_dir(spark, "workspace_import")
-    plan, counts = plan_workspace(plans)
+    plan, _ = plan_workspace(plans)
+    plan.write.mode("errorifexists").partitionBy("entity").parquet(f"{root}/plan")
+    written = spark.read.parquet(f"{root}/plan")
+    counts = (written.groupBy("entity", "entity_order").pivot("action", list(ACTIONS)).count()
+              .na.fill(0, list(ACTIONS)))
     summary = []
     for entity in ENTITY_ORDER:
         if entity not in plans:
@@ -83,7 +89,7 @@ def workspace_import(spark: SparkSession, plans: Mapping[str, tuple[DataFrame, S
         target = f"{root}/{ENTITY_ORDER.index(entity)}_{entity}"
         committed = 0
         if bad == 0:
-            changes = plan.where((F.col("entity") == entity) & F.col("action").isin(*CHANGES))
+            changes = written.where((F.col("entity") == entity) & F.col("action").isin(*CHANGES))
             changes.write.mode("errorifexists").parquet(target)
             committed = spark.read.parquet(target).count()
         summary.append((entity, ENTITY_ORDER.index(entity), bad == 0, bad, committed,
