@@ -20,8 +20,16 @@ _SCRATCH_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "tidewatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (AQE on, UTC, no UI)."""
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "128m") -> SparkSession:
+    """A session configured the way the jobs expect (AQE on, UTC, no UI).
+
+    Scan splits and AQE's target shuffle partition size are both
+    ``partition_bytes``, so a task's input fits comfortably in executor
+    memory whatever the data size; ``shuffle_partitions`` is the starting
+    count AQE coalesces from (set it to a few times the cluster's cores for
+    large inputs).  Skewed join partitions are split by AQE.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,6 +37,8 @@ def build_session(app_name: str = "tidewatch", master: str | None = None,
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
