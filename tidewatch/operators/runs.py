@@ -115,30 +115,36 @@ def approx_daily_callers(audit: DataFrame, rsd: float = 0.01,
                          exact_below: int = 1_000) -> DataFrame:
     """Approximate distinct callers (email) and client addresses per UTC day.
 
-    A HyperLogLog++ sketch per day gives the estimate in one pass.  Days whose
-    estimate is small are recounted exactly, so small counts are exact; the
-    recount reads only those days and its groups are small by construction.
+    A HyperLogLog++ sketch per day gives the estimate in one pass; only the
+    sketches (a few KB per day) are shuffled, whatever the number of callers.
+    The estimates -- one row per day, bounded by the calendar -- come to the
+    driver, and the days whose estimate is small are recounted exactly in a
+    second pass that reads only those days, so small counts are exact.
     """
+    spark = audit.sparkSession
     daily = audit.select(F.to_date("logged_at").alias("day"), "email", "client_ip")
-    est = daily.groupBy("day").agg(
-        F.approx_count_distinct("email", rsd).alias("callers_est"),
-        F.approx_count_distinct("client_ip", rsd).alias("addresses_est"))
-    small = est.where((F.col("callers_est") <= exact_below) | (F.col("addresses_est") <= exact_below))
-    # One row per day: bounded by the calendar, safe to broadcast.
-    flags = F.broadcast(small.select("day", (F.col("callers_est") <= exact_below).alias("c_small"),
-                                     (F.col("addresses_est") <= exact_below).alias("a_small")))
-    exact = (daily.join(flags, "day")
-             .groupBy("day")
-             .agg(F.count_distinct(F.when(F.col("c_small"), F.col("email"))).alias("callers_exact"),
-                  F.count_distinct(F.when(F.col("a_small"), F.col("client_ip"))).alias("addresses_exact"),
-                  F.first("c_small").alias("c_small"), F.first("a_small").alias("a_small")))
-    out = est.join(exact, "day", "left")
+    est = (daily.groupBy("day").agg(F.approx_count_distinct("email", rsd).alias("callers"),
+                                    F.approx_count_distinct("client_ip", rsd).alias("addresses"))
+           .collect())
+    small_callers = [r["day"] for r in est if r["callers"] <= exact_below]
+    small_addresses = [r["day"] for r in est if r["addresses"] <= exact_below]
+    estimates = spark.createDataFrame([(r["day"], r["callers"], r["addresses"]) for r in est],
+                                      "day date, callers bigint, addresses bigint")
+    recount_days = sorted(set(small_callers) | set(small_addresses))
+    if not recount_days:
+        return estimates
+    exact = (daily.where(F.col("day").isin(recount_days)).groupBy("day")
+             .agg(F.count_distinct(F.when(F.col("day").isin(small_callers), F.col("email")))
+                  .alias("callers_exact"),
+                  F.count_distinct(F.when(F.col("day").isin(small_addresses), F.col("client_ip")))
+                  .alias("addresses_exact")))
+    out = estimates.join(F.broadcast(exact), "day", "left")
     return out.select(
         "day",
-        F.when(F.coalesce("c_small", F.lit(False)), F.col("callers_exact"))
-        .otherwise(F.col("callers_est")).cast("bigint").alias("callers"),
-        F.when(F.coalesce("a_small", F.lit(False)), F.col("addresses_exact"))
-        .otherwise(F.col("addresses_est")).cast("bigint").alias("addresses"))
+        F.when(F.col("day").isin(small_callers), F.col("callers_exact")).otherwise(F.col("callers"))
+        .cast("bigint").alias("callers"),
+        F.when(F.col("day").isin(small_addresses), F.col("addresses_exact")).otherwise(F.col("addresses"))
+        .cast("bigint").alias("addresses"))
 
 
 def audit_since(audit: DataFrame, start: dt.datetime) -> DataFrame:
