@@ -89,3 +89,9 @@ def report_upstream_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     day, or never), and the largest staleness in minutes, at AS_OF."""
     ws = Workspace(spark, data_dir)
     return L.report_upstream_staleness(ws.catalog_assets, ws.lineage_edges, ws.table_stats, AS_OF)
+
+
+def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables most affected by incidents, with the live reports they feed."""
+    ws = Workspace(spark, data_dir)
+    return L.incident_hotspots(ws.catalog_assets, ws.lineage_edges, ws.incident_events)

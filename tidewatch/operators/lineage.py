@@ -372,3 +372,28 @@ def report_upstream_staleness(assets: DataFrame, edges: DataFrame, stats: DataFr
         F.count_if(stale).alias("stale_tables"),
         F.count_if(F.col("staleness").isNull()).alias("never_updated"),
         F.max("staleness").alias("max_staleness_minutes"))
+
+
+def incident_hotspots(assets: DataFrame, edges: DataFrame, events: DataFrame) -> DataFrame:
+    """Per catalog asset named by any incident's table events: distinct
+    incidents, distinct open incidents, the latest table event and the number
+    of live reports reachable downstream by one or more edges.  Events are
+    reduced to one row per table key before they meet the catalog, and one
+    downstream search serves every hot table."""
+    tev = events.where(F.col("event_kind") == "table_event").withColumn("table_key", name_key("table_name"))
+    open_ids = open_incident_ids(events).withColumn("is_open", F.lit(True))
+    per_key = (tev.join(open_ids, "incident_id", "left")
+               .groupBy("table_key")
+               .agg(F.count_distinct("incident_id").alias("incidents"),
+                    F.count_distinct(F.when(F.col("is_open"), F.col("incident_id"))).alias("open_incidents"),
+                    F.max("event_time").alias("last_event_time")))
+    hot = (assets.select("asset_id", "full_table_id", name_key("full_table_id").alias("table_key"))
+           .join(per_key, "table_key"))
+    seeds = hot.select(F.col("asset_id").alias("root"), F.col("asset_id").alias("node"))
+    r = reach(edges, seeds).where(F.col("depth") > 0)
+    live_reports = assets.where(is_report() & ~F.col("is_deleted")).select(F.col("asset_id").alias("node"))
+    reports = (r.join(live_reports, "node", "left_semi")
+               .groupBy(F.col("root").alias("asset_id")).agg(F.count_distinct("node").alias("downstream_reports")))
+    return (hot.join(reports, "asset_id", "left")
+            .select("asset_id", "full_table_id", "incidents", "open_incidents", "last_event_time",
+                    F.coalesce("downstream_reports", F.lit(0)).alias("downstream_reports")))
