@@ -112,13 +112,13 @@ def test_plan_domains_union_and_products_replace(spark):
         (3, "data_product", "keepme", '{"description": "k", "members": ["u9"]}', False, t),
         (4, "domain", "broken", '{"members": ["u1"', False, t)])
     dom = spark.createDataFrame([("sales", None, "U2", 1), ("sales", "new d", "u3", 2), ("fresh", "", None, 3)],
-                                "domain_name string, domain_description string, asset_mcon string, seq long")
+                                "domain_name string, domain_description string, asset_urn string, seq long")
     got = {(r["name"], r["object_id"], r["action"], r["new_description"], r["member"], r["member_action"])
            for r in W.plan_domains(dom, objs).collect()}
     assert got == {("sales", 1, "update", "new d", "u1", "keep"), ("sales", 1, "update", "new d", "u2", "keep"),
                    ("sales", 1, "update", "new d", "u3", "add"), ("fresh", None, "create", None, None, None)}
     prod = spark.createDataFrame([("prod", None, "u2", 1), ("prod", None, "u4", 2), ("keepme", "x", None, 1)],
-                                 "data_product_name string, data_product_description string, asset_mcon string, seq long")
+                                 "data_product_name string, data_product_description string, asset_urn string, seq long")
     got = sorted((r["name"], r["member"], r["member_action"]) for r in W.plan_products(prod, objs).collect())
     assert got == sorted([("prod", "u1", "remove"), ("prod", "u2", "keep"), ("prod", "u4", "add"),
                           ("keepme", "u9", "keep")])

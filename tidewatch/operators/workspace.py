@@ -249,7 +249,7 @@ def _with_empty_groups(plan_groups: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def plan_domains(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Domain sheet rows (domain_name, domain_description, asset_mcon, seq).
+    """Domain sheet rows (domain_name, domain_description, asset_urn, seq).
 
     Names match trimmed and case-blind.  A new name is 'create'; an existing
     one is always 'update'.  Members
@@ -259,7 +259,7 @@ def plan_domains(rows: DataFrame, objects: DataFrame) -> DataFrame:
     member), and a domain left without members has one row with a null
     member, so no domain's member list is ever held in one row.
     """
-    groups, sheet_members = _sheet_rows(rows, "domain_name", "domain_description", "asset_mcon")
+    groups, sheet_members = _sheet_rows(rows, "domain_name", "domain_description", "asset_urn")
     plan_groups = _group_plan(groups, _current_groups(objects, "domain"))
     touched = plan_groups.where(F.col("object_id").isNotNull())
     existing = _current_members(objects, "domain", touched)
@@ -273,14 +273,14 @@ def plan_domains(rows: DataFrame, objects: DataFrame) -> DataFrame:
 
 def plan_products(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Data product sheet rows (data_product_name, data_product_description,
-    asset_mcon, seq) against current products by name.
+    asset_urn, seq) against current products by name.
 
     A product with members in the sheet gets exactly those: existing ones
     are 'keep', new ones 'add', the others 'remove'.  A product without
     sheet members keeps its members.  The first non-blank description wins,
     else the existing one.  Long form, as in :func:`plan_domains`.
     """
-    groups, sheet_members = _sheet_rows(rows, "data_product_name", "data_product_description", "asset_mcon")
+    groups, sheet_members = _sheet_rows(rows, "data_product_name", "data_product_description", "asset_urn")
     plan_groups = _group_plan(groups, _current_groups(objects, "data_product"))
     touched = plan_groups.where(F.col("object_id").isNotNull())
     existing = _current_members(objects, "data_product", touched)
