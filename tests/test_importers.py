@@ -122,3 +122,40 @@ def test_plan_domains_union_and_products_replace(spark):
     got = sorted((r["name"], r["member"], r["member_action"]) for r in W.plan_products(prod, objs).collect())
     assert got == sorted([("prod", "u1", "remove"), ("prod", "u2", "keep"), ("prod", "u4", "add"),
                           ("keepme", "u9", "keep")])
+
+
+def test_plan_blocklist_emits_touched_scopes_whole(spark):
+    t = dt.datetime(2026, 1, 1)
+    objs = _objects(spark, [
+        (1, "blocklist", "dataset:a", '{"resource_id": "w1", "target_object_type": "dataset", "match_type": '
+                                      '"exact_match", "project": "p", "dataset": "a", "effect": "block"}', False, t),
+        (2, "blocklist", "dataset:z", '{"resource_id": "w1", "target_object_type": "dataset", "match_type": '
+                                      '"exact_match", "project": "q", "dataset": "z", "effect": null}', False, t)])
+    rows = spark.createDataFrame([
+        ("w1", "dataset", "exact_match", "p", "a", "allow", 1),   # exists (effect is not in the key)
+        ("w1", "dataset", "exact_match", "p", "b", " ", 2),       # new in scope (p)
+        ("w1", "dataset", "exact_match", "p", "b", "allow", 3),   # repeat: the first one wins
+        ("w2", "project", "exact_match", "p", None, "block", 4),  # new, scope ()
+    ], "resource_id string, target_object_type string, match_type string, project string, dataset string, "
+       "effect string, seq long")
+    got = sorted((r["resource_id"], r["dataset"], r["effect"], r["action"])
+                 for r in W.plan_blocklist(rows, objs).collect())
+    assert got == [("w1", "a", "block", "keep"), ("w1", "b", "", "create"), ("w2", "", "block", "create")]
+
+
+def test_plan_audiences_skips_existing_and_rejects_bad_channels(spark):
+    t = dt.datetime(2026, 1, 1)
+    objs = _objects(spark, [(1, "audience", "oncall", '{"channels": []}', False, t)])
+    rows = spark.createDataFrame([
+        ("oncall", "email", "a@x", None, None, 1),
+        ("new", "email", "a@x; b@x", "", None, 2),
+        ("new", "slack", "#c", "C", "int-1", 3),
+        ("new", None, "d@x", None, None, 4),
+    ], "audience_name string, notification_type string, recipients string, recipients_display_names string, "
+       "integration_id string, seq long")
+    plan, rejected = W.plan_audiences(rows, objs)
+    got = {r["name"]: r for r in plan.collect()}
+    assert got["oncall"]["action"] == "skip" and got["new"]["action"] == "create"
+    channels = [(c["type"], c["recipients"], c["display_names"]) for c in got["new"]["channels"]]
+    assert channels == [("email", ["a@x", "b@x"], ["a@x", "b@x"]), ("slack", ["#c"], ["C"])]
+    assert rejected.count() == 1
