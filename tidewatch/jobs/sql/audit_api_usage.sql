@@ -1,6 +1,6 @@
 -- Daily API calls per caller and API.
-SELECT CAST(logged_at AS DATE) AS day, email, api_name, count(*) AS calls,
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, email, api_name, count(*) AS calls,
        count(*) FILTER (WHERE api_is_query) AS queries,
-       CAST(min(logged_at) AS TIMESTAMP) AS first_at, CAST(max(logged_at) AS TIMESTAMP) AS last_at
+       timezone('UTC', min(logged_at)) AS first_at, timezone('UTC', max(logged_at)) AS last_at
 FROM audit_records
 GROUP BY 1, 2, 3

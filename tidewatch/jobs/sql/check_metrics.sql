@@ -1,6 +1,6 @@
 -- Daily metrics of observed_value and duration_ms over the 7 days before 2027-01-01.
 WITH r AS (
-  SELECT time_bucket(INTERVAL 1 DAY, run_time) AS b, CAST(observed_value AS DOUBLE) AS observed_value,
+  SELECT time_bucket(INTERVAL 1 DAY, timezone('UTC', run_time)) AS b, CAST(observed_value AS DOUBLE) AS observed_value,
          CAST(duration_ms AS DOUBLE) AS duration_ms
   FROM monitor_runs
   WHERE run_time >= TIMESTAMPTZ '2026-12-25 00:00:00+00' AND run_time < TIMESTAMPTZ '2027-01-01 00:00:00+00'

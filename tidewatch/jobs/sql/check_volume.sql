@@ -12,7 +12,7 @@ r AS (
   SELECT *, max(run_start) OVER (PARTITION BY asset_id ORDER BY measured_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS since
   FROM l
 )
-SELECT asset_id, CAST(measured_at AS TIMESTAMP) AS measured_at, row_count, row_count - prev AS size_diff,
+SELECT asset_id, timezone('UTC', measured_at) AS measured_at, row_count, row_count - prev AS size_diff,
        CAST(floor((epoch_us(measured_at) - epoch_us(since)) / 60e6) AS BIGINT) AS unchanged_minutes,
        coalesce(prev > 0 AND abs(row_count - prev) / prev > 0.5, false)
          OR floor((epoch_us(measured_at) - epoch_us(since)) / 60e6) > 2880 AS breached

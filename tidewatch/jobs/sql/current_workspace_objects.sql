@@ -6,4 +6,4 @@ WITH cur AS (
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
   ) WHERE rn = 1 AND NOT is_deleted
 )
-SELECT object_id, kind, name, payload, CAST(updated_at AS TIMESTAMP) AS updated_at FROM cur
+SELECT object_id, kind, name, payload, timezone('UTC', updated_at) AS updated_at FROM cur

@@ -9,7 +9,7 @@ leaves AS (
   UNION ALL SELECT monitor_id, 'schedule_interval_minutes', CAST(schedule.interval_minutes AS VARCHAR) FROM m
   UNION ALL SELECT monitor_id, 'schedule_crontab_' || (k - 1), schedule.crontab[k]
             FROM (SELECT monitor_id, schedule, unnest(generate_series(1, len(schedule.crontab))) AS k FROM m)
-  UNION ALL SELECT monitor_id, 'schedule_start_time', strftime(schedule.start_time, '%Y-%m-%d %H:%M:%S') FROM m
+  UNION ALL SELECT monitor_id, 'schedule_start_time', strftime(timezone('UTC', schedule.start_time), '%Y-%m-%d %H:%M:%S') FROM m
   UNION ALL SELECT monitor_id, 'schedule_trigger_tables_' || (k - 1), schedule.trigger_tables[k]
             FROM (SELECT monitor_id, schedule, unnest(generate_series(1, len(schedule.trigger_tables))) AS k FROM m)
   UNION ALL SELECT monitor_id, 'tags_' || (i - 1) || '_name', tags[i].name FROM t

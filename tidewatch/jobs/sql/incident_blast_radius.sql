@@ -29,5 +29,5 @@ reports AS (
 ),
 firsts AS (SELECT incident_id, min(event_time) AS t FROM incident_events WHERE event_kind = 'table_event' GROUP BY 1)
 SELECT o.incident_id, (SELECT count(*) FROM touched t WHERE t.incident_id = o.incident_id) AS affected_tables,
-       coalesce(r.n, 0) AS downstream_reports, CAST(f.t AS TIMESTAMP) AS first_event_time
+       coalesce(r.n, 0) AS downstream_reports, timezone('UTC', f.t) AS first_event_time
 FROM open_incidents o LEFT JOIN reports r USING (incident_id) LEFT JOIN firsts f USING (incident_id)

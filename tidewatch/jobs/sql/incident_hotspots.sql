@@ -32,6 +32,6 @@ rep AS (
   JOIN catalog_assets c ON c.asset_id = d.node AND NOT c.is_deleted AND starts_with(c.table_type, 'bi-')
   GROUP BY 1
 )
-SELECT h.asset_id, h.full_table_id, h.incidents, h.open_incidents, CAST(h.last_event_time AS TIMESTAMP) AS last_event_time,
+SELECT h.asset_id, h.full_table_id, h.incidents, h.open_incidents, timezone('UTC', h.last_event_time) AS last_event_time,
        coalesce(r.n, 0) AS downstream_reports
 FROM hot h LEFT JOIN rep r USING (asset_id)

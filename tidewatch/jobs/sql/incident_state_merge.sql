@@ -11,7 +11,7 @@ i AS (
          arg_min_null(incident_type, (event_time, event_id)) AS incident_type,
          arg_min_null(sub_type, (event_time, event_id)) AS sub_type,
          arg_min_null(severity, (event_time, event_id)) AS severity,
-         CAST(min(event_time) AS TIMESTAMP) AS opened_at, CAST(max(event_time) AS TIMESTAMP) AS last_event_at,
+         timezone('UTC', min(event_time)) AS opened_at, timezone('UTC', max(event_time)) AS last_event_at,
          list_sort(list(DISTINCT lower(regexp_replace(table_name, '^\s+|\s+$', '', 'g')))
                    FILTER (WHERE event_kind = 'table_event' AND table_name IS NOT NULL)) AS tables
   FROM incident_events GROUP BY incident_id

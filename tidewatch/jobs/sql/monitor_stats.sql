@@ -12,6 +12,6 @@ li AS (
   FROM incident_events WHERE monitor_id IS NOT NULL GROUP BY monitor_id
 )
 SELECT l.monitor_id, l.name, l.monitor_type, coalesce(upper(lr.status), 'UNAVAILABLE') AS last_status,
-       CAST(lr.run_time AS TIMESTAMP) AS last_run_time, li.incident_id AS last_incident_id,
-       CAST(li.event_time AS TIMESTAMP) AS last_incident_time
+       timezone('UTC', lr.run_time) AS last_run_time, li.incident_id AS last_incident_id,
+       timezone('UTC', li.event_time) AS last_incident_time
 FROM listed l LEFT JOIN lr USING (monitor_id) LEFT JOIN li USING (monitor_id)

@@ -25,7 +25,7 @@ windows AS (
     AND (scope <> 'TABLE' OR EXISTS (SELECT 1 FROM catalog_assets c WHERE c.warehouse_id = x.res AND lower(c.full_table_id) = lower(x.ft)))
 ),
 alerts AS (
-  SELECT event_id, incident_id, table_name, event_time, CAST(event_time AS TIMESTAMP) AS t,
+  SELECT event_id, incident_id, table_name, event_time, timezone('UTC', event_time) AS t,
          lower(regexp_replace(table_name, '^\s+|\s+$', '', 'g')) AS k
   FROM incident_events WHERE event_kind = 'table_event'
 ),

@@ -10,5 +10,5 @@ w AS (
 SELECT asset_id, field_name, k AS tag_key,
        (SELECT nullif(regexp_replace(tv.tag_value, '^\s+|\s+$', '', 'g'), '') FROM t tv
         WHERE tv.asset_id = w.asset_id AND tv.field_name IS NOT DISTINCT FROM w.field_name AND tv.k = w.k AND tv.seq = w.mseq LIMIT 1) AS tag_value,
-       source, CAST(assigned_at AS TIMESTAMP) AS assigned_at
+       source, timezone('UTC', assigned_at) AS assigned_at
 FROM w

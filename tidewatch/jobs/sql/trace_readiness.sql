@@ -9,5 +9,5 @@ m AS (
     AND s.span_time <= b.deadline
 )
 SELECT b.build_id, CASE WHEN m.span_time IS NULL THEN 'timeout' ELSE 'ready' END AS status,
-       CAST(coalesce(m.span_time, b.deadline) AS TIMESTAMP) AS at
+       timezone('UTC', coalesce(m.span_time, b.deadline)) AS at
 FROM b LEFT JOIN m ON m.build_id = b.build_id AND m.k = 3

@@ -25,7 +25,7 @@ warns AS (
 ),
 e AS (SELECT object_id, updated_at, payload, list_sort(list(DISTINCT msg)) AS errors FROM errs GROUP BY ALL),
 w AS (SELECT object_id, updated_at, payload, list_sort(list(DISTINCT msg)) AS warnings FROM warns GROUP BY ALL)
-SELECT o.object_id, CAST(o.updated_at AS TIMESTAMP) AS updated_at, o.kind, coalesce(e.errors, []) AS errors,
+SELECT o.object_id, timezone('UTC', o.updated_at) AS updated_at, o.kind, coalesce(e.errors, []) AS errors,
        coalesce(w.warnings, []) AS warnings, e.errors IS NULL AS valid
 FROM o LEFT JOIN e ON e.object_id = o.object_id AND e.updated_at = o.updated_at AND e.payload = o.payload
 LEFT JOIN w ON w.object_id = o.object_id AND w.updated_at = o.updated_at AND w.payload = o.payload
