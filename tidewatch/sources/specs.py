@@ -1,6 +1,6 @@
 """Monitor definitions as YAML spec files.
 
-Writing: one YAML document per namespace, in sections by monitor type::
+Writing: YAML documents per namespace, in sections by monitor type::
 
     namespace: team-growth:prod
     monitors:
@@ -10,10 +10,11 @@ Writing: one YAML document per namespace, in sections by monitor type::
       - {...}
 
 Each monitor is one line in JSON flow style (valid YAML), built JVM-side with
-``to_json``; null, blank and empty fields are left out.  The lines are
-sorted by (namespace, section, seq) and written with ``partitionBy`` on the
-namespace, so every namespace gets its own folder and no document is ever
-assembled in memory: the sort spills like any other.
+``to_json``; null, blank and empty fields are left out.  A namespace is split
+by a hash of the monitor id into several self-contained documents (each with
+its own headers), so a namespace holding most monitors is still written by
+many tasks; within a document the lines are sorted by (section, seq).  No
+document is ever assembled in memory: the sort spills like any other.
 
 Reading: a folder of YAML files (any layout) is listed by the ``binaryFile``
 source, and each file is parsed in a Python worker with ``mapInPandas``.
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 ROOT_KEY = "monitors"
+# Documents a namespace is split into, by a hash of the monitor id.
+DOCUMENTS_PER_NAMESPACE = 16
 SPEC_ROW_SCHEMA = ("path string, namespace string, monitor_type string, position int, name string, "
                    "warehouse_id string, spec string, error string")
 
@@ -62,36 +65,40 @@ def _pruned(c: Column, dtype) -> Column:
     return c
 
 
-def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
-    """(namespace, section, order, line) rows making up each namespace's
-    document: a header per namespace, a header per section and one line per
-    monitor."""
+def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY, chunks: int = DOCUMENTS_PER_NAMESPACE) -> DataFrame:
+    """(namespace, chunk, section, rank, seq, line) rows making up the
+    documents: each namespace is split by a hash of the monitor id into up to
+    ``chunks`` documents, each with its own namespace, root and section
+    headers, then one line per monitor."""
     types = {f.name: f.dataType for f in monitors.schema.fields}
     cols = [c for c in SPEC_FIELDS if c in types]
     body = F.to_json(F.struct(*[_pruned(F.col(c), types[c]).alias(c) for c in cols]))
-    m = monitors.select("namespace", F.lower("monitor_type").alias("section"), "seq",
+    m = monitors.select("namespace", F.pmod(F.xxhash64("monitor_id"), F.lit(chunks)).cast("int").alias("chunk"),
+                        F.lower("monitor_type").alias("section"), "seq",
                         F.concat(F.lit("  - "), body).alias("line"))
-    sections = m.groupBy("namespace", "section").agg(F.min("seq").alias("seq"))
-    ns = m.groupBy("namespace").agg(F.min("seq").alias("seq"))
+    sections = m.groupBy("namespace", "chunk", "section").agg(F.min("seq").alias("seq"))
+    docs = m.groupBy("namespace", "chunk").agg(F.min("seq").alias("seq"))
     quoted = F.regexp_extract(F.to_json(F.array("namespace")), r"^\[(.*)\]$", 1)
-    head = ns.select("namespace", F.lit("").alias("section"), F.lit(0).alias("rank"), "seq",
-                     F.concat(F.lit("namespace: "), quoted).alias("line"))
-    root = ns.select("namespace", F.lit("").alias("section"), F.lit(1).alias("rank"), "seq",
-                     F.lit(f"{root_key}:").alias("line"))
-    sec = sections.select("namespace", "section", F.lit(2).alias("rank"), "seq",
+    head = docs.select("namespace", "chunk", F.lit("").alias("section"), F.lit(0).alias("rank"), "seq",
+                       F.concat(F.lit("namespace: "), quoted).alias("line"))
+    root = docs.select("namespace", "chunk", F.lit("").alias("section"), F.lit(1).alias("rank"), "seq",
+                       F.lit(f"{root_key}:").alias("line"))
+    sec = sections.select("namespace", "chunk", "section", F.lit(2).alias("rank"), "seq",
                           F.concat(F.lit("  "), F.col("section"), F.lit(":")).alias("line"))
-    items = m.select("namespace", "section", F.lit(3).alias("rank"), "seq", "line")
+    items = m.select("namespace", "chunk", "section", F.lit(3).alias("rank"), "seq", "line")
     return head.unionByName(root).unionByName(sec).unionByName(items)
 
 
-def write_monitor_specs(monitors: DataFrame, path: str, root_key: str = ROOT_KEY) -> DataFrame:
-    """Write one YAML document per namespace under ``path/namespace=<ns>/``.
-    Returns (namespace, monitor_type, monitors) counts of what was written."""
-    lines = spec_lines(monitors, root_key)
-    (lines.repartition("namespace")
-     .sortWithinPartitions("namespace", "section", "rank", "seq", "line")
-     .select("namespace", "line")
-     .write.mode("errorifexists").partitionBy("namespace").text(path))
+def write_monitor_specs(monitors: DataFrame, path: str, root_key: str = ROOT_KEY,
+                        chunks: int = DOCUMENTS_PER_NAMESPACE) -> DataFrame:
+    """Write YAML documents under ``path/namespace=<ns>/chunk=<n>/``, a
+    namespace split into up to ``chunks`` documents written by as many
+    tasks.  Returns (namespace, monitor_type, monitors) counts."""
+    lines = spec_lines(monitors, root_key, chunks)
+    (lines.repartition("namespace", "chunk")
+     .sortWithinPartitions("namespace", "chunk", "section", "rank", "seq", "line")
+     .select("namespace", "chunk", "line")
+     .write.mode("errorifexists").partitionBy("namespace", "chunk").text(path))
     return monitors.groupBy("namespace", "monitor_type").agg(F.count("*").alias("monitors"))
 
 
