@@ -49,3 +49,16 @@ def test_previous_and_running_values_match_a_scan(spark):
             assert math.isclose(r["_sumsq"], float(sum(x * x for x in xs)))
             prev = v
             seen.append(v)
+
+
+def test_positions_in_group_spread_over_partitions(spark):
+    from tidewatch.plans.sequences import positions_in_group
+
+    rows = [("hot", i * 3 % 1001, f"id{i}") for i in range(1000)] + [("cold", 5, "c1"), ("cold", 2, "c2")]
+    df = spark.createDataFrame(rows, "g string, seq long, id string")
+    got = {(r["g"], r["id"]): r["position"] for r in positions_in_group(df, ["g"], ["seq", "id"], 7).collect()}
+    want = {}
+    for g in ("hot", "cold"):
+        for pos, (_, _, i) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))):
+            want[(g, i)] = pos
+    assert got == want

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.tags import tagged_assets
+from tidewatch.plans.sequences import positions_in_group
 
 DEDUPE_SPEC_FIELDS = ("table", "timestamp_field", "lookback_days", "aggregation_interval",
                       "connection_id", "use_important_fields", "use_partition_filter", "metric")
@@ -124,14 +125,13 @@ def namespace_slug(ns):
 def name_monitors(monitors: DataFrame) -> DataFrame:
     """Stable names for unnamed monitors: type, namespace slug and 8 hex of the
     MD5 of 'description:warehouse:type:index', index being the 0-based seq
-    position within (namespace, type).  Monitor definitions are a
-    dimension-sized table, so the per-(namespace, type) numbering window is
-    bounded by one namespace's monitors."""
-    w = Window.partitionBy("namespace", "monitor_type").orderBy("seq")
+    position within (namespace, type), numbered without gathering a
+    namespace into one task (:func:`tidewatch.plans.sequences.positions_in_group`)."""
     t = F.lower("monitor_type")
-    idx = (F.row_number().over(w) - 1).cast("string")
+    ranked = positions_in_group(monitors, ["namespace", "monitor_type"], ["seq", "monitor_id"])
+    idx = F.col("position").cast("string")
     text = F.concat_ws(":", F.coalesce("description", F.lit("None")), F.col("warehouse_id"), t, idx)
-    named = monitors.select("monitor_id", "name", F.concat(
+    named = ranked.select("monitor_id", "name", F.concat(
         t, F.lit("_"), namespace_slug(F.col("namespace")), F.lit("_"), F.substring(F.md5(text), 1, 8)
     ).alias("new_name"))
     return named.where(F.col("name").isNull()).select("monitor_id", "new_name")
@@ -142,9 +142,9 @@ def renumber_monitors(monitors: DataFrame, key: str) -> DataFrame:
     within each namespace and section (lower-cased type), the named monitors
     in seq order become '<section>_<key>_<n>', n counting from 1.  Unnamed
     monitors keep no name."""
-    named = monitors.where(F.col("name").isNotNull())
-    w = Window.partitionBy("namespace", "monitor_type").orderBy("seq")
-    n = F.row_number().over(w).cast("string")
+    named = positions_in_group(monitors.where(F.col("name").isNotNull()), ["namespace", "monitor_type"],
+                               ["seq", "monitor_id"])
+    n = (F.col("position") + 1).cast("string")
     return named.select("monitor_id", F.col("name").alias("old_name"),
                         F.concat_ws("_", F.lower("monitor_type"), F.lit(key), n).alias("new_name"))
 

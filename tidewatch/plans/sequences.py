@@ -73,3 +73,26 @@ def running_moments_before(df: DataFrame, key: str, t: str, value: Column) -> Da
             .withColumn("_sum", F.coalesce("_in_s", F.lit(0.0)) + F.coalesce("_cs", F.lit(0.0)))
             .withColumn("_sumsq", F.coalesce("_in_ss", F.lit(0.0)) + F.coalesce("_css", F.lit(0.0)))
             .drop("_x", "_in_n", "_in_s", "_in_ss", "_cn", "_cs", "_css"))
+
+
+def positions_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[str],
+                       partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``position``: the 0-based rank of each row within its group
+    in ``order`` (unique within a group).
+
+    The rows are range-partitioned on (groups, order), so a group much
+    larger than the others is spread over several partitions; positions are
+    numbered inside each (partition, group) and shifted by the row counts of
+    the group's earlier partitions -- a summary with one row per partition
+    and group, never the group itself.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_part", F.spark_partition_id())
+    inner = ranged.withColumn(
+        "_in", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)) - 1)
+    counts = ranged.groupBy(*groups, "_part").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (inner.join(offsets, [*groups, "_part"])
+            .withColumn("position", (F.col("_in") + F.col("_off")).cast("long"))
+            .drop("_part", "_in", "_off"))
