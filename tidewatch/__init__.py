@@ -8,4 +8,13 @@ intended mutation); :mod:`tidewatch.plans` commits a plan into the next
 snapshot.  Nothing calls an external service.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+# Functions that run in Python workers (pandas UDFs, mapInPandas, stateful
+# handlers) are shipped with their code, so executors need not have this
+# package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
