@@ -9,9 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
+import pytest
+
+
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
+    return root
 
 
 def norm(value, digits: int = 6):

@@ -11,12 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
+from compare import data_root
 
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -8,8 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import spark_rows
-from conftest import data_root
+from compare import data_root, spark_rows
 from tidewatch.operators import tags as T
 
 
