@@ -28,16 +28,19 @@ def incidents_upstream_of_reports(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def report_upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table upstream of each live report, at the shortest distance."""
     ws = Workspace(spark, data_dir)
     return L.report_upstream_tables(ws.catalog_assets, ws.lineage_edges)
 
 
 def downstream_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything downstream of the assets named dim_calendar, at the shortest depth."""
     ws = Workspace(spark, data_dir)
     return L.downstream_assets(ws.catalog_assets, ws.lineage_edges, ["dim_calendar"])
 
 
 def reports_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live reports downstream of any asset of the staging dataset."""
     ws = Workspace(spark, data_dir)
     return L.reports_by_schema(ws.catalog_assets, ws.lineage_edges, "staging")
 
@@ -54,6 +57,7 @@ def lineage_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connected_assets_within_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets upstream of data-product members within 20 lineage hops."""
     ws = Workspace(spark, data_dir)
     return L.connected_assets_within_levels(ws.catalog_assets, ws.lineage_edges,
                                             ws.workspace_objects, levels=20)
@@ -70,16 +74,19 @@ def product_monitoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-level lineage of each asset's latest schema version."""
     ws = Workspace(spark, data_dir)
     return L.column_lineage(ws.asset_fields, ws.catalog_assets)
 
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weakly connected components of the lineage graph."""
     ws = Workspace(spark, data_dir)
     return L.lineage_components(ws.catalog_assets, ws.lineage_edges)
 
 
 def incident_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per open incident: tables touched and live reports downstream of them."""
     ws = Workspace(spark, data_dir)
     return L.incident_blast_radius(ws.catalog_assets, ws.lineage_edges, ws.incident_events)
 

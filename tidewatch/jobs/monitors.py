@@ -28,10 +28,12 @@ def select_monitors(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
 
 def monitors_touching_asset(spark: SparkSession, data_dir: str, text: str = "dim_calendar",
                             warehouse_id: str = HOT_WAREHOUSE) -> DataFrame:
+    """Unpaused rules and hand-made monitors whose entities mention dim_calendar."""
     return M.monitors_touching_asset(Workspace(spark, data_dir).monitor_defs, text, warehouse_id)
 
 
 def monitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest run status and latest incident of every live rule and unpaused monitor."""
     ws = Workspace(spark, data_dir)
     return M.monitor_stats(ws.monitor_defs, ws.monitor_runs, ws.incident_events)
 
@@ -49,19 +51,23 @@ def dedupe_metric_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable names for unnamed monitors."""
     return M.name_monitors(Workspace(spark, data_dir).monitor_defs)
 
 
 def promote_monitors(spark: SparkSession, data_dir: str, target: str = "team-payments:prod") -> DataFrame:
+    """Hand-made monitors tagged for promotion, renamed into a code namespace."""
     return M.promote_monitors(Workspace(spark, data_dir).monitor_defs, target)
 
 
 def remap_monitors(spark: SparkSession, data_dir: str, mapping: dict | None = None) -> DataFrame:
+    """Monitors' warehouses rewritten for another environment through a name mapping."""
     ws = Workspace(spark, data_dir)
     return M.remap_monitors(ws.monitor_defs, ws.catalog_assets, mapping or REMAP)
 
 
 def copy_monitors_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-made monitors repointed from silver-tier tables to their gold-tier partners."""
     ws = Workspace(spark, data_dir)
     return M.copy_monitors_by_tag(ws.monitor_defs, ws.catalog_assets, ws.tag_assignments,
                                   "tier", "silver", "gold")
@@ -69,24 +75,29 @@ def copy_monitors_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clone_metric_monitors(spark: SparkSession, data_dir: str, warehouse_id: str = CLONE_WAREHOUSE,
                           prefix: str = "migrated_", n: int = 100) -> DataFrame:
+    """The first metric monitors outside one warehouse cloned onto new tables, starts staggered."""
     return M.clone_metric_monitors(Workspace(spark, data_dir).monitor_defs, warehouse_id, prefix, n, AS_OF)
 
 
 def plan_monitor_removal(spark: SparkSession, data_dir: str, mode: str = "without_tag",
                          keep_tag: str = "team", action: str = "delete") -> DataFrame:
+    """Deletion plan for live hand-made monitors without a 'team' tag."""
     return M.plan_monitor_removal(Workspace(spark, data_dir).monitor_defs, mode, keep_tag, action=action)
 
 
 def plan_namespace_move(spark: SparkSession, data_dir: str, source: str = "migrated",
                         target: str = "ui") -> DataFrame:
+    """Moves the 'migrated' namespace into the hand-made one, failing on name clashes."""
     return M.plan_namespace_move(Workspace(spark, data_dir).monitor_defs, source, target)
 
 
 def cron_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next firing after AS_OF and the minutes to the following one, per monitor cron."""
     return S.cron_intervals(Workspace(spark, data_dir).monitor_defs, AS_OF)
 
 
 def expand_schedules(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Expected run minutes of unpaused monitors over the week after AS_OF."""
     return S.expand_schedules(Workspace(spark, data_dir).monitor_defs, AS_OF, days)
 
 

@@ -16,28 +16,34 @@ AUDIT_EXPORT_START = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def monitor_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily runs, failures and failure rate per monitor."""
     return R.monitor_run_health(Workspace(spark, data_dir).monitor_runs)
 
 
 def late_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors with runs reported over an hour late."""
     return R.late_run_report(Workspace(spark, data_dir).monitor_runs)
 
 
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentile run durations per monitor type."""
     ws = Workspace(spark, data_dir)
     return R.run_duration_percentiles(ws.monitor_runs, ws.monitor_defs)
 
 
 def check_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics of run values and durations over the week before AS_OF."""
     ws = Workspace(spark, data_dir)
     return R.check_metrics(ws.monitor_runs, ["observed_value", "duration_ms"], "run_time", AS_OF, 7)
 
 
 def audit_api_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily API calls per caller and API."""
     return R.audit_api_usage(Workspace(spark, data_dir).audit_records)
 
 
 def approx_daily_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct callers and client addresses per day."""
     return R.approx_daily_callers(Workspace(spark, data_dir).audit_records)
 
 
@@ -50,9 +56,11 @@ def export_audit_log(spark: SparkSession, data_dir: str, start: dt.datetime = AU
 
 
 def incident_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident type: incidents, closed ones and hours to close."""
     return I.incident_resolution_times(Workspace(spark, data_dir).incident_events)
 
 
 def noisy_monitors(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The twenty monitors raising the most incidents, with their false-positive share."""
     ws = Workspace(spark, data_dir)
     return I.noisy_monitors(ws.incident_events, ws.monitor_defs, top)

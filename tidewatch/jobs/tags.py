@@ -44,5 +44,6 @@ def apply_tag_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_ownership_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse, live tables carrying an owner tag in the current tag state."""
     ws = Workspace(spark, data_dir)
     return T.tag_ownership_coverage(ws.tag_assignments, ws.catalog_assets)

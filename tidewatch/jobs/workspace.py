@@ -33,28 +33,34 @@ def validate_workspace_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current domains and data products, one row per member."""
     return W.flatten_memberships(Workspace(spark, data_dir).workspace_objects)
 
 
 def flatten_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current audiences, one row per notification channel."""
     return W.flatten_audiences(Workspace(spark, data_dir).workspace_objects)
 
 
 def user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email and groups of every current user."""
     return W.user_roles(Workspace(spark, data_dir).workspace_objects)
 
 
 def plan_exclusion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import plan for current exclusion windows into an empty target."""
     ws = Workspace(spark, data_dir)
     return W.plan_exclusion_windows(ws.workspace_objects, ws.catalog_assets).select(
         "object_id", "scope", "start_time", "end_time", "action", "reason")
 
 
 def map_warehouses(spark: SparkSession, data_dir: str, mapping: dict | None = None) -> DataFrame:
+    """Each warehouse labelled mapped, unmapped or pointing at an unknown destination."""
     return W.map_warehouses(Workspace(spark, data_dir).catalog_assets, mapping or WAREHOUSE_MAPPING)
 
 
 def mapping_template(spark: SparkSession, data_dir: str, existing: dict | None = None) -> DataFrame:
+    """Warehouses used by an export, merged with an existing mapping."""
     ws = Workspace(spark, data_dir)
     return W.mapping_template(ws.catalog_assets, ws.tag_assignments, ws.monitor_defs,
                               existing or EXISTING_MAPPING)
@@ -97,4 +103,5 @@ def load_bulk_exports(spark: SparkSession, data_dir: str, load_date: dt.date = d
 
 
 def current_object_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current configuration objects per kind."""
     return current_objects(Workspace(spark, data_dir).workspace_objects).groupBy("kind").count()
