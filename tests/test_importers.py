@@ -159,3 +159,21 @@ def test_plan_audiences_skips_existing_and_rejects_bad_channels(spark):
     channels = [(c["type"], c["recipients"], c["display_names"]) for c in got["new"]["channels"]]
     assert channels == [("email", ["a@x", "b@x"], ["a@x", "b@x"]), ("slack", ["#c"], ["C"])]
     assert rejected.count() == 1
+
+
+def test_plan_descriptions_field_level(spark):
+    fields = spark.createDataFrame([
+        (1, 1, "Amount", "old v1"), (1, 2, "Amount", "current"), (1, 2, "amount", "repeat in case"),
+        (1, 2, "ID", None), (2, 1, "x", "only field of b"),
+    ], "asset_id long, version long, field_name string, description string")
+    sheet = spark.createDataFrame([
+        ("p:d.a", " AMOUNT ", "new amount", 1), ("p:d.a", "id", "new id", 2),
+        ("p:d.a", "missing", "x", 3), ("p:d.zz", "id", "x", 4), ("P:D.B", "X", "only field of b", 5),
+    ], "full_table_id string, field_name string, description string, seq long")
+    got = {(r["name"], r["action"], r["reason"], r["field_name"]) for r in
+           I.plan_descriptions(sheet, assets(spark), fields, "field").collect() if r["asset_id"] != 3}
+    assert ("p:d.a", "update", None, "Amount") in got
+    assert ("p:d.a", "update", None, "ID") in got
+    assert ("p:d.a", "fail", "unknown field", None) in got
+    assert ("p:d.zz", "fail", "unknown table", None) in got
+    assert ("P:D.B", "skip", "unchanged", "x") in got
