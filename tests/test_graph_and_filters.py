@@ -72,3 +72,21 @@ def test_plan_downstream_nodes(spark):
                  for r in plan_downstream_nodes(nodes, _assets(spark), edges).collect())
     assert got == [("P:D.B", "ml:models.churn", "create", "ASSET++acct++w1++ml_model++ml:models.churn"),
                    ("p:d.a", "ml:models.churn", "create", "ASSET++acct++w1++ml_model++ml:models.churn")]
+
+
+def test_plan_monitor_removal_modes(spark):
+    from tidewatch.operators.monitors import plan_monitor_removal
+
+    rows = [("m1", "a", "ui", "monitor", [], ["aud"], False), ("m2", "b", "ui", "monitor", [("team", "x")], [], False),
+            ("m3", "c", "code", "rule", [], ["aud"], False), ("m4", "d", "ui", "monitor", [], [], True)]
+    df = spark.createDataFrame(rows, "monitor_id string, name string, namespace string, kind string, "
+                                     "tags array<struct<name:string,value:string>>, audiences array<string>, "
+                                     "is_deleted boolean")
+    ids = spark.createDataFrame([("m3",), ("m3",), ("m4",), ("nope",)], "monitor_id string")
+
+    def run(**kw):
+        return sorted((r["monitor_id"], r["action"]) for r in plan_monitor_removal(df, **kw).collect())
+    assert run() == [("m1", "delete")]
+    assert run(mode="audience", name="aud", action="pause") == [("m1", "pause"), ("m3", "pause")]
+    assert run(mode="namespace", name="code") == [("m3", "delete")]
+    assert run(mode="ids", ids=ids) == [("m3", "delete")]

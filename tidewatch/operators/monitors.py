@@ -231,9 +231,12 @@ def clone_metric_monitors(monitors: DataFrame, warehouse_id: str, prefix: str, n
 
 
 def plan_monitor_removal(monitors: DataFrame, mode: str = "without_tag", keep_tag: str = "team",
-                         name: str | None = None, action: str = "delete") -> DataFrame:
+                         name: str | None = None, action: str = "delete",
+                         ids: DataFrame | None = None) -> DataFrame:
     """Delete or pause live monitors lacking ``keep_tag`` ('ui' monitors only),
-    in audience ``name``, or in namespace ``name``.  Paused ones are included."""
+    in audience ``name``, in namespace ``name``, or listed in ``ids`` (a
+    DataFrame with a monitor_id column, matched by a semi-join so the list
+    may be any size).  Paused ones are included."""
     lv = live(monitors)
     if mode == "without_tag":
         sel = lv.where((F.col("kind") == "monitor") & (F.col("namespace") == "ui")
@@ -242,6 +245,10 @@ def plan_monitor_removal(monitors: DataFrame, mode: str = "without_tag", keep_ta
         sel = lv.where(F.array_contains("audiences", name))
     elif mode == "namespace":
         sel = lv.where(F.col("namespace") == name)
+    elif mode == "ids":
+        if ids is None:
+            raise ValueError("mode 'ids' needs the ids to remove")
+        sel = lv.join(ids.select("monitor_id").distinct(), "monitor_id", "left_semi")
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if action not in ("delete", "pause"):
