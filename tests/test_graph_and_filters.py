@@ -90,3 +90,17 @@ def test_plan_monitor_removal_modes(spark):
     assert run(mode="audience", name="aud", action="pause") == [("m1", "pause"), ("m3", "pause")]
     assert run(mode="namespace", name="code") == [("m3", "delete")]
     assert run(mode="ids", ids=ids) == [("m3", "delete")]
+
+
+def test_build_monitoring_rules_enable_and_disable(spark):
+    from tidewatch.operators.catalog import build_monitoring_rules
+
+    rows = [(i, "w1", f"p:d.t{i}", "TABLE", False, True) for i in range(5)] + \
+           [(9, "w1", " p:e.x ", "TABLE", False, True), (10, "w1", "p:e.v", "VIEW", False, True)]
+    df = spark.createDataFrame(rows, "asset_id long, warehouse_id string, full_table_id string, table_type string, "
+                                     "is_deleted boolean, is_monitored boolean")
+    on = {r["schema_name"]: r for r in build_monitoring_rules(df, max_rules=4).collect()}
+    assert (on["p:d"]["rule_count"], on["p:d"]["status"]) == (5, "fail")
+    assert (on["p:e"]["tables"], on["p:e"]["status"]) == (["x"], "ok")
+    off = {r["schema_name"]: (r["rule_count"], r["tables"]) for r in build_monitoring_rules(df, enable=False).collect()}
+    assert off == {"p:d": (0, []), "p:e": (0, [])}

@@ -157,13 +157,20 @@ def plan_size_collection(assets: DataFrame, enable: bool = True) -> DataFrame:
             .select("asset_id", "full_table_id", F.lit(enable).alias("new_value")))
 
 
-def build_monitoring_rules(assets: DataFrame, max_rules: int = MAX_RULES_PER_SCHEMA) -> DataFrame:
+def build_monitoring_rules(assets: DataFrame, max_rules: int = MAX_RULES_PER_SCHEMA,
+                           enable: bool = True) -> DataFrame:
     """Group monitored table ids by schema into include rules; a schema needing
-    more than ``max_rules`` rules fails (its tables are still listed)."""
+    more than ``max_rules`` rules fails (its tables are still listed).  With
+    ``enable`` false every schema gets an empty rule list, which switches its
+    monitoring rules off."""
     ids = (live(assets).where(F.col("is_monitored") & (F.col("table_type") == "TABLE"))
            .select("warehouse_id", strip_ws("full_table_id").alias("tid")))
     parts = ids.select("warehouse_id", F.substring_index("tid", ".", 1).alias("schema_name"),
                        F.regexp_extract("tid", r"^[^.]*\.(.*)$", 1).alias("table_part"), "tid")
+    if not enable:
+        return (parts.select("warehouse_id", "schema_name").distinct()
+                .select("warehouse_id", "schema_name", F.lit(0).cast("bigint").alias("rule_count"),
+                        F.array().cast("array<string>").alias("tables"), F.lit("ok").alias("status")))
     return (parts.groupBy("warehouse_id", "schema_name")
             .agg(F.count_distinct("tid").alias("rule_count"),
                  F.array_sort(F.collect_set("table_part")).alias("tables"))
