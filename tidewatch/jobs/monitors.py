@@ -131,3 +131,14 @@ def renumber_monitors(spark: SparkSession, data_dir: str, key: str = "migrated")
     """New unique names '<type>_<key>_<n>' for every named monitor, per
     namespace and type, as needed before moving monitors between namespaces."""
     return M.renumber_monitors(Workspace(spark, data_dir).monitor_defs, key)
+
+
+def load_monitor_specs(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every monitor YAML file under ``folder``: one row per monitor or
+    per unreadable file; also writes counts by type, the warehouses used and
+    the first warehouse (``spec_summary``)."""
+    rows = specs.read_monitor_specs(spark, folder)
+    paths = write_tables(spark, "monitor_specs", {"rows": rows})
+    back = read_back(spark, paths["rows"])
+    write_tables(spark, "monitor_specs_summary", {"summary": specs.spec_summary(back)})
+    return back
