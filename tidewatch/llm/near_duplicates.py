@@ -3,15 +3,15 @@
 Each text becomes a set of word shingles.  MinHash samples of the set are cut
 into bands; texts that share a band are candidates.  The same samples are
 folded into an odd sketch, a bitmap of parities: the set bits of the XOR of two
-sketches tell how many samples differ, which estimates high similarities well,
-so hopeless candidates never have their texts compared.  Every link is
-confirmed on the full sets.
+sketches tell how many samples differ, which estimates high similarities well.
+A second sketch folds the whole set, which is sharper still while the sets'
+difference is small beside the bitmap.  So hopeless candidates never have their
+texts compared.  Every link is confirmed on the full sets.
 
 Equal sets are one node from the start.  A band's members are compared with one
-of them, not with each other; after such rounds with changing partners, large
-groups of near copies are connected and need no further comparisons.  What is
-still apart but shares a band is then compared in full, tile by tile, so no
-link is missed that the bands offer.
+of them, not with each other, which connects most of a large group of near
+copies.  What is still apart but shares a band is then compared in full, tile
+by tile, so no link is missed that the bands offer.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ SKETCH_BITS = 1024
 #: Candidates whose estimate lies this far below the threshold are dropped:
 #: over four standard errors of an estimate from 160 samples.
 MARGIN = 0.15
-STAR_ROUNDS = 3
 TILE = 4000
 
 _rng = np.random.default_rng(20)
@@ -89,19 +88,39 @@ def min_samples(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of the samples, as rows of bytes."""
+def odd_sketches(samples: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set: parity bitmaps of its samples and of all its hashes, then its size."""
+    def parities(row: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        counts = np.bincount(row * SKETCH_BITS + bit.astype(np.int64), minlength=len(sizes) * SKETCH_BITS)
+        return np.packbits((counts & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+
     number = np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32)
-    bit = (_mix(samples + number) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    counts = np.zeros((len(samples), SKETCH_BITS), np.uint8)
-    np.add.at(counts, (np.arange(len(samples))[:, None], bit), 1)
-    return np.packbits(counts & 1, axis=1)
+    row = np.repeat(np.arange(len(sizes)), samples.shape[1])
+    sampled = parities(row, (_mix(samples + number) % np.uint64(SKETCH_BITS)).ravel())
+    whole = parities(np.repeat(np.arange(len(sizes)), sizes), _mix(hashes) % np.uint64(SKETCH_BITS))
+    size = sizes.astype(np.int64)[:, None].view(np.uint8)
+    return [x.tobytes() for x in np.hstack([sampled, whole, size])]
+
 
+def similarity_range(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest similarity that two sets may have by their sketches (rows of bytes).
 
-def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Similarity of sets from their odd sketches (rows of bytes)."""
-    odd = np.minimum(np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64), SKETCH_BITS // 2 - 1)
-    return 1 + SKETCH_BITS / (4 * BANDS * ROWS) * np.log(1 - 2 * odd / SKETCH_BITS)
+    Bounds lie four standard errors from the estimates.  If the sets differ too
+    much for the bitmap of whole sets, the samples alone give the upper one.
+    """
+    width = SKETCH_BITS // 8
+    odd = lambda x, y: np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
+    apart = lambda n: -SKETCH_BITS / 2 * np.log(1 - 2 * np.minimum(n, 0.42 * SKETCH_BITS) / SKETCH_BITS)
+    sampled = 1 - apart(odd(a[..., :width], b[..., :width])) / (2 * BANDS * ROWS)
+    size = lambda x: np.ascontiguousarray(x[..., 2 * width:]).view(np.int64)[..., 0]
+    n = odd(a[..., width:2 * width], b[..., width:2 * width])
+    total, differ = size(a) + size(b), apart(n)
+    error = 4 * np.sqrt(np.maximum(SKETCH_BITS / 4 * np.expm1(4 * differ / SKETCH_BITS) - differ, 1)) + 1
+    similar = lambda d: (total - d) / np.maximum(total + d, 1)
+    full = n >= 0.42 * SKETCH_BITS
+    low = np.where(full, 0, similar(np.minimum(differ + error, total)))
+    high = np.where(full, 1, similar(np.maximum(differ - error, 0)))
+    return low, np.minimum(high, sampled + MARGIN)
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -126,7 +145,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         bands = _mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
         place = pa.array(np.where(full, np.cumsum(full) - 1, 0), mask=~full)  # empty sets take null
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
-        sketch = pa.array([x.tobytes() for x in odd_sketches(samples)], pa.binary())
+        sketch = pa.array(odd_sketches(samples, hashes, sizes[full]), pa.binary())
         return [sizes, pa.array(node.view(np.int64)).take(place), lists.take(place), sketch.take(place)]
 
     return add_columns(docs, "n_shingles long, node long, bands array<long>, sketch binary", lambda: compute)
@@ -157,16 +176,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 
 def _compare_tiles(least: float):
-    """Pairs of a band's members that lie in different components and look alike by their sketches."""
+    """Pairs of a band's members that lie in different components and may be alike by their sketches.
+
+    If a node is surely alike to some of another component, one of those is enough.
+    """
     def compare(table: pa.Table) -> pa.Table:
         node, part, side = (np.asarray(table[c]) for c in ("node", "component", "side"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
+        bands = np.array(table["bands"].to_pylist(), np.int64)
+        band = table["band"][0].as_py()
         left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
         a, b = [], []
         for i in left:
             found = right[part[right] != part[i]]
-            found = found[estimate(sketch[found], sketch[i]) >= least]
             found = found[node[found] > node[i]] if side[i] == 0 else found
+            found = found[bands[found, (bands[found] == bands[i]).argmax(axis=1)] == band]  # the first band they share
+            low, high = similarity_range(sketch[found], sketch[i])
+            found, low = found[high >= least], low[high >= least]
+            sure = found[low >= least]
+            sure = sure[np.unique(part[sure], return_index=True)[1]]
+            found = np.append(sure, found[~np.isin(part[found], part[sure])])
             a += [np.minimum(node[found], node[i])]
             b += [np.maximum(node[found], node[i])]
         return pa.table({"a": np.concatenate(a or [node[:0]]), "b": np.concatenate(b or [node[:0]])})
@@ -205,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                  .select("node", "text").dropDuplicates(["node"]), "texts")
     sketches = nodes.join(candidates, "node", "left_semi").select("node", "sketch")
 
-    least = percent / 100 - MARGIN
-    links, parts = None, candidates.withColumn("component", F.col("node"))
+    least = percent / 100
+    links = parts = None
 
     def connect(pairs: DataFrame, name: str) -> None:
         nonlocal links, parts
@@ -220,20 +249,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     def unlike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (2, 3))
-            alike = pa.array(estimate(x, y) >= least)
+            alike = pa.array(similarity_range(x, y)[1] >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(alike)
 
-    for turn in range(STAR_ROUNDS):
-        placed = members.join(parts, "node")
-        # Another partner for the whole band in each round.
-        partner = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component")).alias("p")
-        pairs = (placed.join(placed.groupBy("band").agg(partner), "band")
-                 .where(F.col("component") != F.col("p.component"))
-                 .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
-        pairs = (pairs.join(sketches.withColumnsRenamed({"node": "a", "sketch": "x"}), "a")
-                 .join(sketches.withColumnsRenamed({"node": "b", "sketch": "y"}), "b")
-                 .select("a", "b", "x", "y").mapInArrow(unlike, "a long, b long"))
-        connect(pairs, f"links-{turn}")
+    partner = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("p"))
+    pairs = (members.join(partner, "band").where(F.col("node") != F.col("p.node"))
+             .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
+    pairs = (pairs.join(sketches.withColumnsRenamed({"node": "a", "sketch": "x"}), "a")
+             .join(sketches.withColumnsRenamed({"node": "b", "sketch": "y"}), "b")
+             .select("a", "b", "x", "y").mapInArrow(unlike, "a long, b long"))
+    connect(pairs, "links")
 
     placed = members.join(parts, "node")
     mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -244,10 +269,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     meets = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(
         F.least(t, tile).alias("i"), F.greatest(t, tile).alias("j"),
         F.when(t == tile, 0).when(tile < t, 1).otherwise(2).alias("side")))
-    rest = (placed.join(mixed, "band", "left_semi").join(sketches, "node")
-            .select("band", "node", "component", "sketch", F.explode(meets).alias("m"))
-            .select("band", "m.i", "m.j", "m.side", "node", "component", "sketch")
-            .groupBy("band", "i", "j").applyInArrow(_compare_tiles(least), "a long, b long").distinct())
+    rest = (placed.join(mixed, "band", "left_semi").join(nodes.select("node", "bands", "sketch"), "node")
+            .select("band", "node", "component", "bands", "sketch", F.explode(meets).alias("m"))
+            .select("band", "m.i", "m.j", "m.side", "node", "component", "bands", "sketch")
+            .groupBy("band", "i", "j").applyInArrow(_compare_tiles(least), "a long, b long"))
     connect(rest, "links-rest")
 
     groups = (nodes.select("node", "doc_id").join(parts, "node", "left")
