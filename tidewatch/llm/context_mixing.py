@@ -42,7 +42,7 @@ BUCKETS = 33
 PRIOR_WORDS = 150.0
 #: Added to each count of clear and of set bits.
 DOUBT = 0.1
-WORDS_AT_ONCE = 4000
+WORDS_AT_ONCE = 10_000
 
 
 @dataclass
@@ -132,8 +132,7 @@ def count_bits(vocabulary: DataFrame) -> np.ndarray:
                 slots, bits, word = bit_contexts(some[k:k + WORDS_AT_ONCE], kinds[k:k + WORDS_AT_ONCE])
                 weight = n[k:k + WORDS_AT_ONCE][word]
                 for row, slot in zip(seen, slots):
-                    at, place = np.unique(slot.astype(np.int64) * 2 + bits, return_inverse=True)
-                    row[at] += np.bincount(place, weight)
+                    row += np.bincount(slot.astype(np.int64) * 2 + bits, weight, SLOTS * 2)
         for number, counts in enumerate(seen.reshape(-1, part)):
             at = np.flatnonzero(counts)
             if len(at):
@@ -169,14 +168,15 @@ def learn_mixer(vocabulary: DataFrame, counts: np.ndarray, rate: float = 0.2) ->
             for k in range(0, len(some), 500):
                 slots, bits, word = bit_contexts(some[k:k + 500], kinds[k:k + 500])
                 weight = n[k:k + 500][word]
-                x = np.empty(slots.shape)
+                x = np.empty(slots.shape, np.float32)
                 for row, (slot, own) in enumerate(zip(slots, table)):
-                    clear, set_ = own[slot, 0] - (bits == 0), own[slot, 1] - bits
+                    at = own[slot]
+                    clear, set_ = at[:, 0] - (bits == 0), at[:, 1] - bits
                     x[row] = np.log((np.maximum(set_, 0) + DOUBT) / (np.maximum(clear, 0) + DOUBT))
                 g = gate(x)
-                mixed = np.einsum("kn,nk->n", x, weights[g])
+                mixed = np.einsum("kn,kn->n", x, weights.astype(np.float32).T[:, g])
                 miss = (bits - squash(mixed)) * weight
-                np.add.at(hits, (g, bucket(mixed), bits), weight)
+                hits += np.bincount((g * BUCKETS + bucket(mixed)) * 2 + bits, weight, hits.size).reshape(hits.shape)
                 scale = np.bincount(g, weight, gates)[:, None] + 1e-9
                 weights += rate * np.stack([np.bincount(g, miss * row, gates) for row in x], axis=1) / scale
                 seen += weight.sum()
