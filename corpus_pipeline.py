@@ -36,17 +36,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of texts that share 80 % of their five-word shingles."""
-    first = F.struct("doc_id", "text_hash")
     chosen = (near_duplicates.near_duplicate_groups(docs).groupBy(F.coalesce("group", "text_hash").alias("g"))
-              .agg(F.min(first).alias("first")).select("first.*"))
+              .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*"))
     chosen = chosen.withColumnsRenamed({"doc_id": "chosen_id", "text_hash": "chosen_hash"})
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.xxhash64("text") == F.col("chosen_hash")), "left_semi")
-            .select(docs.columns))
+    rows = docs.withColumn("row_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("row_hash") == F.col("chosen_hash"))
+    # A repeated row has the same id and text as the first.
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "row_hash"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").groupBy("mixed_id").agg(F.max("copies").alias("copies"))
+    copies = (mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id"))
+              .agg(F.max("copies").alias("copies")))
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
