@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import checkpoint_root
+
 BUCKET = "_bucket"
 
 
@@ -84,10 +86,12 @@ def positions_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[str
     larger than the others is spread over several partitions; positions are
     numbered inside each (partition, group) and shifted by the row counts of
     the group's earlier partitions -- a summary with one row per partition
-    and group, never the group itself.
+    and group, never the group itself.  The partitioned rows are checkpointed:
+    range bounds are sampled anew for every run, so both must read one copy.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     inner = ranged.withColumn(
         "_in", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)) - 1)
     counts = ranged.groupBy(*groups, "_part").agg(F.count("*").alias("_n"))
