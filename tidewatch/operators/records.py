@@ -32,7 +32,7 @@ def float_text(x: Column) -> Column:
     1e16 as '<int>.0', other values from 1e-4 on in plain notation, the rest in
     scientific notation with a two-digit exponent ('1e-05', '1.5e+20')."""
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e16))
-    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""),
+    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,22)").cast("string"), "0+$", ""),
                              r"\.$", ".0")
     java = x.cast("string")
     mant = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")

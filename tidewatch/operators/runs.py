@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tidewatch.sources.outputs import TEXT_OPTIONS
 
 FAILED_STATUSES = ("FAILED", "ERROR", "TIMEOUT")
 _MICROS_PER_MINUTE = 60_000_000
@@ -156,5 +157,5 @@ def export_audit_log(audit: DataFrame, start: dt.datetime, path: str) -> DataFra
     """Write records from ``start`` on as JSON lines, one folder per UTC day,
     with all source fields; returns the exported rows."""
     rows = audit_since(audit, start)
-    rows.write.mode("errorifexists").partitionBy("day").json(path)
+    rows.write.mode("errorifexists").options(**TEXT_OPTIONS).partitionBy("day").json(path)
     return rows

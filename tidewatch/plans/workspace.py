@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.names import is_blank
 from tidewatch.session import new_output_dir
+from tidewatch.sources.outputs import TEXT_OPTIONS
 
 ENTITY_ORDER = ("blocklists", "domains", "tags", "exclusion_windows", "data_products", "audiences", "monitors")
 ACTIONS = ("create", "update", "delete", "add", "remove", "keep", "skip", "fail")
@@ -39,7 +40,7 @@ def normalise_plan(entity: str, plan: DataFrame, keys: Sequence[str]) -> DataFra
     key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
     return plan.select(F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"),
                        key.alias("key"), F.col("action"), reason.alias("reason"),
-                       F.to_json(F.struct(*others)).alias("detail"))
+                       F.to_json(F.struct(*others), TEXT_OPTIONS).alias("detail"))
 
 
 def plan_workspace(plans: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.session import new_output_dir
+from tidewatch.sources.outputs import TEXT_OPTIONS
 
 EXPORT_NAMES = ("monitors", "alerts", "events", "assets")
 log = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export: header row, quoted fields that may span lines, inferred types."""
-    return (spark.read.option("header", "true").option("multiLine", "true")
+    return (spark.read.option("header", "true").option("multiLine", "true").option("multiLine", "true")
             .option("escape", '"').option("inferSchema", "true").csv(path))
 
 
@@ -79,11 +80,11 @@ def export_workspace(spark: SparkSession, entities: Mapping[str, tuple[DataFrame
     manifest = []
     for name, (df, fmt) in entities.items():
         target = f"{path}/{name}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**TEXT_OPTIONS)
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.format(fmt).save(target)
-        reread = spark.read.option("header", "true").format(fmt).load(target) if fmt == "csv" \
+        reread = spark.read.option("header", "true").option("multiLine", "true").format(fmt).load(target) if fmt == "csv" \
             else spark.read.format(fmt).load(target)
         manifest.append((name, f"{name}/", fmt, reread.count(), as_of))
     man = spark.createDataFrame(manifest, "entity string, file string, format string, row_count bigint, as_of timestamp")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import new_output_dir
 
+#: Text outputs keep microseconds and, in JSON, fields without a value.
+TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
 
 def write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame],
                  fmt: str = "parquet", options: dict[str, str] | None = None) -> dict[str, str]:
@@ -19,7 +22,7 @@ def write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame],
     paths = {}
     for name, df in tables.items():
         path = f"{root}/{name}"
-        df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
+        df.write.mode("errorifexists").format(fmt).options(**(TEXT_OPTIONS | (options or {}))).save(path)
         paths[name] = path
     return paths
 
