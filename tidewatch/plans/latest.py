@@ -44,9 +44,11 @@ def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or
-    truncated document)."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is exactly one JSON object: not an array, scalar or
+    truncated document, with nothing behind it and in standard quotes."""
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    return (F.json_object_keys(payload).isNotNull() & F.try_parse_json(listed).isNotNull()
+            & (F.json_array_length(listed) == 1))
 
 
 def current_objects(objects: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
