@@ -41,6 +41,7 @@ def build_session(app_name: str = "tidewatch", master: str | None = None,
         .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions:
