@@ -20,7 +20,7 @@ from tidewatch.session import checkpoint_root
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Ranks are summed in slices of about so many documents.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 #: Times that the ranking is gone through to fill what whole documents left over.
 PASSES = 2
 
