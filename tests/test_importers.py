@@ -92,6 +92,14 @@ def test_plan_freshness_and_sensitivity(spark):
     assert got["p:d.a"]["schedule"]["start_time"].replace(tzinfo=None) == dt.datetime(2027, 1, 1, 11, 0)
     assert (got["p:d.b"]["action"], got["p:d.b"]["operator"], got["p:d.b"]["sensitivity"]) == ("create", "AUTO", "HIGH")
     assert (got["p:d.q"]["action"], got["p:d.q"]["reason"]) == ("fail", "unknown table")
+    crons = spark.createDataFrame([("w1", "p:d.a", "30", "0 25 * * *", None, 1), ("w1", "p:d.b", None, "0 6 * * *", None, 2),
+                                   ("w2", "p:d.a", "30", "0 6 * * *", None, 3)], sheet.schema)
+    by_cron = {(r["warehouse_id"], r["full_table_id"]): r
+               for r in I.plan_freshness_rules(crons, assets(spark), mons, AS_OF).collect()}
+    assert by_cron["w1", "p:d.a"]["reason"] == "invalid cron"
+    assert by_cron["w1", "p:d.b"]["reason"] == "no threshold or sensitivity"
+    ruled = by_cron["w2", "p:d.a"]
+    assert (ruled["action"], ruled["threshold"], ruled["schedule"]["crontab"]) == ("create", 30.0, ["0 6 * * *"])
     sens = spark.createDataFrame([("w1", "P:D.A ", " low", 1), ("w1", "p:d.b", "medium", 1), ("w1", "p:d.a", "x", 0)],
                                  "warehouse_id string, full_table_id string, sensitivity string, seq long")
     got = {r["asset_id"]: r for r in I.plan_sensitivity(sens, assets(spark), mons, "metric").collect()}
@@ -107,16 +115,18 @@ def _objects(spark, rows):
 def test_plan_domains_union_and_products_replace(spark):
     t = dt.datetime(2026, 1, 1)
     objs = _objects(spark, [
-        (1, "domain", "SALES ", '{"description": "d", "members": ["u1", "u2"]}', False, t),
+        (1, "domain", "sales ", '{"description": "d", "members": ["u1", "u2"]}', False, t),
         (2, "data_product", "prod", '{"description": null, "members": ["u1", "u2"]}', False, t),
         (3, "data_product", "keepme", '{"description": "k", "members": ["u9"]}', False, t),
         (4, "domain", "broken", '{"members": ["u1"', False, t)])
-    dom = spark.createDataFrame([("sales", None, "U2", 1), ("sales", "new d", "u3", 2), ("fresh", "", None, 3)],
+    dom = spark.createDataFrame([("sales", None, "U2", 1), ("sales", "new d", "u3", 2), ("fresh", "", None, 3),
+                                 ("SALES", None, None, 4)],
                                 "domain_name string, domain_description string, asset_urn string, seq long")
     got = {(r["name"], r["object_id"], r["action"], r["new_description"], r["member"], r["member_action"])
            for r in W.plan_domains(dom, objs).collect()}
     assert got == {("sales", 1, "update", "new d", "u1", "keep"), ("sales", 1, "update", "new d", "u2", "keep"),
-                   ("sales", 1, "update", "new d", "u3", "add"), ("fresh", None, "create", None, None, None)}
+                   ("sales", 1, "update", "new d", "u3", "add"), ("fresh", None, "create", None, None, None),
+                   ("SALES", None, "create", None, None, None)}
     prod = spark.createDataFrame([("prod", None, "u2", 1), ("prod", None, "u4", 2), ("keepme", "x", None, 1)],
                                  "data_product_name string, data_product_description string, asset_urn string, seq long")
     got = sorted((r["name"], r["member"], r["member_action"]) for r in W.plan_products(prod, objs).collect())
@@ -151,6 +161,7 @@ def test_plan_audiences_skips_existing_and_rejects_bad_channels(spark):
         ("new", "email", "a@x; b@x", "", None, 2),
         ("new", "slack", "#c", "C", "int-1", 3),
         ("new", None, "d@x", None, None, 4),
+        ("silent", " ", "e@x", None, None, 5),
     ], "audience_name string, notification_type string, recipients string, recipients_display_names string, "
        "integration_id string, seq long")
     plan, rejected = W.plan_audiences(rows, objs)
@@ -158,7 +169,8 @@ def test_plan_audiences_skips_existing_and_rejects_bad_channels(spark):
     assert got["oncall"]["action"] == "skip" and got["new"]["action"] == "create"
     channels = [(c["type"], c["recipients"], c["display_names"]) for c in got["new"]["channels"]]
     assert channels == [("email", ["a@x", "b@x"], ["a@x", "b@x"]), ("slack", ["#c"], ["C"])]
-    assert rejected.count() == 1
+    assert (got["silent"]["action"], got["silent"]["channels"]) == ("create", [])
+    assert rejected.count() == 2
 
 
 def test_plan_descriptions_field_level(spark):
@@ -170,8 +182,9 @@ def test_plan_descriptions_field_level(spark):
         ("p:d.a", " AMOUNT ", "new amount", 1), ("p:d.a", "id", "new id", 2),
         ("p:d.a", "missing", "x", 3), ("p:d.zz", "id", "x", 4), ("P:D.B", "X", "only field of b", 5),
     ], "full_table_id string, field_name string, description string, seq long")
-    got = {(r["name"], r["action"], r["reason"], r["field_name"]) for r in
-           I.plan_descriptions(sheet, assets(spark), fields, "field").collect() if r["asset_id"] != 3}
+    rows = I.plan_descriptions(sheet, assets(spark), fields, "field").collect()
+    assert {r["urn"] for r in rows if r["asset_id"] == 2} == {"ASSET++acct++w1++field++p:d.b+++x"}
+    got = {(r["name"], r["action"], r["reason"], r["field_name"]) for r in rows if r["asset_id"] != 3}
     assert ("p:d.a", "update", None, "Amount") in got
     assert ("p:d.a", "update", None, "ID") in got
     assert ("p:d.a", "fail", "unknown field", None) in got

@@ -72,3 +72,8 @@ def urn_parts(urn: Column) -> dict[str, Column]:
 
 def build_urn(account: Column, warehouse_id: Column, kind: Column, full_table_id: Column) -> Column:
     return F.concat_ws(URN_SEP, F.lit("ASSET"), account, warehouse_id, kind, F.lower(full_table_id))
+
+
+def field_urn(urn, field: Column) -> Column:
+    """Urn of a field of the table or view with this urn."""
+    return F.concat(F.regexp_replace(_col(urn), r"\+\+(table|view)\+\+", "++field++"), F.lit("+++"), field)

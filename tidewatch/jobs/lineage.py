@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.jobs import AS_OF
+from tidewatch.operators import fields as A
 from tidewatch.operators import lineage as L
 from tidewatch.session import new_output_dir
-from tidewatch.sources.graph import write_graph
-from tidewatch.sources.outputs import read_back, write_tables
+from tidewatch.sources.graph import export_graph, load_graph, write_graph
+from tidewatch.sources.outputs import read_back, save_table, write_tables
 from tidewatch.sources.tables import Workspace
 
 
@@ -102,3 +103,30 @@ def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables most affected by incidents, with the live reports they feed."""
     ws = Workspace(spark, data_dir)
     return L.incident_hotspots(ws.catalog_assets, ws.lineage_edges, ws.incident_events)
+
+
+def incident_root_causes(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Per open incident, the earliest open incident upstream in the hours before."""
+    ws = Workspace(spark, data_dir)
+    return L.incident_root_causes(ws.catalog_assets, ws.lineage_edges, ws.incident_events, hours)
+
+
+def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields added, removed or retyped between schema versions."""
+    return A.schema_changes(Workspace(spark, data_dir).asset_fields)
+
+
+def trace_field_tags(spark: SparkSession, data_dir: str, tag_key: str = "pii") -> DataFrame:
+    """Fields that data of fields tagged as personal reaches."""
+    ws = Workspace(spark, data_dir)
+    return A.trace_field_tags(ws.tag_assignments, ws.asset_fields, ws.catalog_assets, tag_key)
+
+
+def load_lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the graph files, then loads them into the tables lineage_vertices
+    and lineage_pairs; returns the vertices."""
+    ws = Workspace(spark, data_dir)
+    path = new_output_dir(spark, "lineage_graph")
+    vertices, edges = load_graph(spark, *export_graph(ws.catalog_assets, ws.lineage_edges, path))
+    save_table(edges, "lineage_pairs", f"{path}/pairs_table")
+    return save_table(vertices, "lineage_vertices", f"{path}/vertices_table")

@@ -64,3 +64,9 @@ def noisy_monitors(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
     """The twenty monitors raising the most incidents, with their false-positive share."""
     ws = Workspace(spark, data_dir)
     return I.noisy_monitors(ws.incident_events, ws.monitor_defs, top)
+
+
+def table_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the time under at least one incident up to AS_OF."""
+    ws = Workspace(spark, data_dir)
+    return I.table_downtime(ws.incident_events, ws.catalog_assets, AS_OF)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.names import name_key
-from tidewatch.operators.incidents import open_incident_ids, open_table_events
+from tidewatch.operators.incidents import open_incident_ids, open_table_events, touched_assets
 from tidewatch.plans.latest import current_objects
 from tidewatch.session import checkpoint_root
 
@@ -147,6 +147,21 @@ def _seeds_reached_from_seeds(edges: DataFrame, r: DataFrame) -> DataFrame:
             .select(F.col("dst_id").alias("node")))
 
 
+def edges_between(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges on paths from any of the ``sources`` to any of the ``targets``
+    (each with a column ``node``).
+
+    Two searches without roots find them, so a search by root that follows
+    builds no pair for a vertex that leads nowhere of interest.
+    """
+    def search(nodes: DataFrame, upstream: bool) -> DataFrame:
+        return reach(edges, nodes.select(F.lit(0).alias("root"), "node"), upstream=upstream).select("node")
+
+    forward, backward = search(sources, False), search(targets, True)
+    return (graph_edges(edges).join(forward.withColumnRenamed("node", "src_id"), "src_id", "left_semi")
+            .join(backward.withColumnRenamed("node", "dst_id"), "dst_id", "left_semi").select("src_id", "dst_id"))
+
+
 def _table_keys(assets: DataFrame) -> DataFrame:
     return (assets.where(F.col("table_type").isin(*TABLE_TYPES))
             .select(F.col("asset_id").alias("table_id"),
@@ -166,10 +181,11 @@ def incidents_upstream_of_reports(assets: DataFrame, edges: DataFrame,
                                           "sub_type", "table_key")
     hits = ev.join(_table_keys(assets), "table_key").drop("table_key")
     seeds = hits.select(F.col("table_id").alias("root"), F.col("table_id").alias("node"))
-    r = reach(edges, seeds).where(F.col("depth") > 0)
     reports = (assets.where(is_report() & ~F.col("is_deleted"))
                .select(F.col("asset_id").alias("report_id"),
                        F.col("full_table_id").alias("report_full_table_id")))
+    r = reach(edges_between(edges, seeds, reports.select(F.col("report_id").alias("node"))),
+              seeds).where(F.col("depth") > 0)
     pairs = (r.select(F.col("root").alias("table_id"), F.col("node").alias("report_id"))
              .join(reports, "report_id"))
     matches = pairs.join(hits, "table_id").select(
@@ -195,8 +211,8 @@ def incident_blast_radius(assets: DataFrame, edges: DataFrame, events: DataFrame
     touched = (tev.select("incident_id", name_key("table_name").alias("table_key"))
                .join(keys, "table_key").select("incident_id", "asset_id").distinct())
     seeds = touched.select(F.col("asset_id").alias("root"), F.col("asset_id").alias("node")).distinct()
-    r = reach(edges, seeds).where(F.col("depth") > 0)
     live_reports = assets.where(is_report() & ~F.col("is_deleted")).select(F.col("asset_id").alias("node"))
+    r = reach(edges_between(edges, seeds, live_reports), seeds).where(F.col("depth") > 0)
     hit = r.join(live_reports, "node", "left_semi").select(F.col("root").alias("asset_id"), "node")
     reports = (touched.join(hit, "asset_id")
                .groupBy("incident_id").agg(F.count_distinct("node").alias("downstream_reports")))
@@ -390,10 +406,41 @@ def incident_hotspots(assets: DataFrame, edges: DataFrame, events: DataFrame) ->
     hot = (assets.select("asset_id", "full_table_id", name_key("full_table_id").alias("table_key"))
            .join(per_key, "table_key"))
     seeds = hot.select(F.col("asset_id").alias("root"), F.col("asset_id").alias("node"))
-    r = reach(edges, seeds).where(F.col("depth") > 0)
     live_reports = assets.where(is_report() & ~F.col("is_deleted")).select(F.col("asset_id").alias("node"))
+    r = reach(edges_between(edges, seeds, live_reports), seeds).where(F.col("depth") > 0)
     reports = (r.join(live_reports, "node", "left_semi")
                .groupBy(F.col("root").alias("asset_id")).agg(F.count_distinct("node").alias("downstream_reports")))
     return (hot.join(reports, "asset_id", "left")
             .select("asset_id", "full_table_id", "incidents", "open_incidents", "last_event_time",
                     F.coalesce("downstream_reports", F.lit(0)).alias("downstream_reports")))
+
+
+def incident_root_causes(assets: DataFrame, edges: DataFrame, events: DataFrame, hours: int = 24) -> DataFrame:
+    """For each open incident, the earliest open incident that may have caused it.
+
+    A cause opened before it, at most ``hours`` earlier, on a table that it
+    touches too or that lies upstream of one.  Times are cut into windows of
+    that length, so incidents on a busy table meet only their neighbours in time.
+    """
+    opened = (events.groupBy("incident_id").agg(F.min("event_time").alias("opened_at"))
+              .join(open_incident_ids(events), "incident_id", "left_semi"))
+    touched = touched_assets(events, assets).select("incident_id", F.col("asset_id").alias("node")).join(
+        opened, "incident_id").checkpoint()
+    nodes = touched.select("node").distinct()
+    upstream = reach(edges_between(edges, nodes, nodes), nodes.select(F.col("node").alias("root"), "node"),
+                     upstream=True).join(nodes, "node", "left_semi")
+
+    length = hours * 3_600_000_000
+    window = F.floor(F.unix_micros("opened_at") / F.lit(length))
+    effects = (touched.withColumnRenamed("node", "root").join(upstream.select("root", "node"), "root")
+               .select("incident_id", "opened_at", "node").distinct()
+               .withColumn("window", F.explode(F.array(window - 1, window))))
+    causes = touched.select(F.col("incident_id").alias("cause_id"), F.col("opened_at").alias("cause_at"), "node",
+                            window.alias("window"))
+    age = F.unix_micros("opened_at") - F.unix_micros("cause_at")
+    found = (effects.join(causes, ["node", "window"]).where((age > 0) & (age <= length))
+             .select("incident_id", "cause_id", "cause_at").distinct()
+             .groupBy("incident_id").agg(F.count("*").alias("causes"),
+                                         F.min_by("cause_id", F.struct("cause_at", "cause_id")).alias("cause_id")))
+    return opened.join(found, "incident_id", "left").select(
+        "incident_id", "opened_at", F.coalesce("causes", F.lit(0)).alias("causes"), "cause_id")

@@ -137,6 +137,12 @@ def name_monitors(monitors: DataFrame) -> DataFrame:
     return named.where(F.col("name").isNull()).select("monitor_id", "new_name")
 
 
+def with_names(monitors: DataFrame) -> DataFrame:
+    """The monitors, unnamed ones under their generated name."""
+    return (monitors.join(name_monitors(monitors), "monitor_id", "left")
+            .withColumn("name", F.coalesce("name", "new_name")).drop("new_name"))
+
+
 def renumber_monitors(monitors: DataFrame, key: str) -> DataFrame:
     """Unique names for named monitors before moving them between namespaces:
     within each namespace and section (lower-cased type), the named monitors
@@ -278,11 +284,11 @@ SPEC_COLUMNS = ("monitor_type", "warehouse_id", "description", "entities", "audi
 def plan_monitor_sync(desired: DataFrame, existing: DataFrame, namespace: str) -> DataFrame:
     """Compare desired specs with the live monitors of one namespace by name:
     new is 'create', changed is 'update', missing is 'delete', equal 'skip'.
-    Both sides carry ``name`` and the definition columns; tags compare too."""
+    Both sides carry the columns of ``monitor_defs``; tags compare too.  Unnamed
+    monitors first get their generated name."""
     cols = [c for c in SPEC_COLUMNS + ("tags",) if c in desired.columns and c in existing.columns]
-    d = desired.where(F.col("name").isNotNull()).select(
-        "name", F.struct(*cols).alias("d_spec"))
-    e = (live(existing).where((F.col("namespace") == namespace) & F.col("name").isNotNull())
+    d = with_names(desired).select("name", F.struct(*cols).alias("d_spec"))
+    e = (live(with_names(existing.where(F.col("namespace") == namespace)))
          .select("name", "monitor_id", F.to_json(F.struct(*cols)).alias("e_json")))
     d = d.withColumn("d_json", F.to_json("d_spec")).drop("d_spec")
     j = d.join(e, "name", "full_outer")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.names import blank_to_null, is_blank, name_key, strip_ws
+from tidewatch.functions.names import blank_to_null, field_urn, is_blank, name_key, strip_ws
 from tidewatch.operators.lineage import is_report
 from tidewatch.plans.apply import apply_plan
 from tidewatch.plans.latest import latest_by
@@ -165,7 +165,7 @@ def attach_tags(rows: DataFrame, assets: DataFrame, level: str = "table") -> Dat
 
     level 'table': rows (full_table_id, tag_key, tag_value) matched to every
     asset with that name, case- and padding-blind; 'field': rows add
-    field_name and yield field-level tags; 'dataset': rows (dataset, tag_key,
+    field_name and yield field-level tags with the field's urn; 'dataset': rows (dataset, tag_key,
     tag_value) matched on the lower-cased bare dataset name, the last catalog
     entry (largest seq) winning.  Unmatched rows are kept with a null
     asset_id and ``matched`` false.
@@ -177,6 +177,8 @@ def attach_tags(rows: DataFrame, assets: DataFrame, level: str = "table") -> Dat
         out = r.join(cat.select("k", "asset_id", "urn"), "k", "left").drop("k")
         if level == "table":
             out = out.withColumn("field_name", F.lit(None).cast("string"))
+        else:
+            out = out.withColumn("urn", field_urn("urn", strip_ws("field_name")))
     elif level == "dataset":
         last = (cat.groupBy("dk").agg(F.max_by(F.struct("asset_id", "urn"), F.col("seq")).alias("w"))
                 .select("dk", F.col("w.asset_id").alias("asset_id"), F.col("w.urn").alias("urn")))

@@ -199,11 +199,11 @@ def mapping_template(assets: DataFrame, tags: DataFrame, monitors: DataFrame,
 
 
 def _current_groups(objects: DataFrame, kind: str) -> DataFrame:
-    """Current groups of a kind by name key -- trimmed and lower-cased, the
-    smallest object_id when a key repeats: (gk, object_id, description)."""
+    """Current groups of a kind by name key -- trimmed, the smallest
+    object_id when a key repeats: (gk, object_id, description)."""
     cur = current_objects(objects, [kind])
     p = F.from_json("payload", MEMBERS_SCHEMA)
-    cur = cur.select(name_key("name").alias("gk"), "object_id", p["description"].alias("description"))
+    cur = cur.select(strip_ws("name").alias("gk"), "object_id", p["description"].alias("description"))
     return earliest_by(cur, ["gk"], [F.col("object_id")], ["object_id", "description"])
 
 
@@ -212,17 +212,16 @@ def _current_members(objects: DataFrame, kind: str, groups: DataFrame) -> DataFr
     cur = current_objects(objects, [kind])
     p = F.from_json("payload", MEMBERS_SCHEMA)
     m = cur.join(groups.select("object_id"), "object_id", "left_semi").select(
-        name_key("name").alias("gk"), F.explode(p["members"]).alias("member"))
+        strip_ws("name").alias("gk"), F.explode(p["members"]).alias("member"))
     return m.where(F.col("member").isNotNull()).withColumn("k", F.lower(strip_ws("member")))
 
 
 def _sheet_rows(rows: DataFrame, name_col: str, desc_col: str, member_col: str) -> tuple[DataFrame, DataFrame]:
-    """Sheet rows as (groups, members).  groups: one row per name key (gk,
-    trimmed and lower-cased) with the first spelling of the name and the
-    first non-blank description by seq; members: distinct (gk, k) with the
+    """Sheet rows as (groups, members).  groups: one row per trimmed name
+    (gk) with the first non-blank description by seq; members: distinct (gk, k) with the
     first spelling of each member."""
     r = rows.where(~is_blank(name_col)).select(
-        name_key(name_col).alias("gk"), strip_ws(name_col).alias("name"),
+        strip_ws(name_col).alias("gk"), strip_ws(name_col).alias("name"),
         blank_to_null(desc_col).alias("description"), blank_to_null(member_col).alias("member"), "seq")
     names = earliest_by(r, ["gk"], [F.col("seq")], ["name"])
     desc = earliest_by(r.where(F.col("description").isNotNull()), ["gk"], [F.col("seq")], ["description"])
@@ -251,7 +250,7 @@ def _with_empty_groups(plan_groups: DataFrame, members: DataFrame) -> DataFrame:
 def plan_domains(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Domain sheet rows (domain_name, domain_description, asset_urn, seq).
 
-    Names match trimmed and case-blind.  A new name is 'create'; an existing
+    Names match exactly once trimmed.  A new name is 'create'; an existing
     one is always 'update'.  Members
     are the union of the existing ones ('keep') and the sheet's ('add'),
     compared case-blind; the description is the sheet's first non-blank
@@ -301,7 +300,8 @@ def plan_audiences(rows: DataFrame, objects: DataFrame) -> tuple[DataFrame, Data
     """Channel rows (audience_name, notification_type, recipients,
     recipients_display_names, integration_id, seq; lists joined by ';')
     nested under each new audience name.  A channel needs a type and
-    recipients; display names default to the recipients.  Existing names are
+    recipients; display names default to the recipients.  A name without
+    such a channel still becomes an audience.  Existing names are
     skipped, never updated.  Returns ``(plan, rejected_rows)``."""
     def split_list(c):
         return F.filter(F.transform(F.split(F.coalesce(c, F.lit("")), ";"), lambda x: strip_ws(x)),
@@ -316,8 +316,10 @@ def plan_audiences(rows: DataFrame, objects: DataFrame) -> tuple[DataFrame, Data
         "type", "recipients",
         F.when(F.size("dn") > 0, F.col("dn")).otherwise(F.col("recipients")).alias("display_names"),
         "integration_id").alias("channel"))
+    names = r.where(F.col("name") != "").select("name").distinct()
     nested = ch.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("seq", "channel"))).alias("cs"))
-    nested = nested.select("name", F.transform("cs", lambda x: x["channel"]).alias("channels"))
+    nested = names.join(nested, "name", "left").select(
+        "name", F.coalesce(F.transform("cs", lambda x: x["channel"]), F.array()).alias("channels"))
     existing = current_objects(objects, ["audience"]).select(strip_ws("name").alias("name")).distinct()
     plan = (nested.join(existing.withColumn("exists", F.lit(True)), "name", "left")
             .select("name", "channels",

@@ -54,7 +54,7 @@ def running_max_before_or_at(df: DataFrame, key: str, t: str, value: Column, nam
     earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(key, BUCKET, F.max("_bmax").over(earlier).alias("_carry_max"))
     out = tagged.withColumn("_in", F.max("_v").over(w)).join(carry, [key, BUCKET], "left")
-    return out.withColumn(name, F.coalesce("_in", "_carry_max")).drop("_v", "_in", "_carry_max")
+    return out.withColumn(name, F.greatest("_in", "_carry_max")).drop("_v", "_in", "_carry_max")
 
 
 def running_moments_before(df: DataFrame, key: str, t: str, value: Column) -> DataFrame:

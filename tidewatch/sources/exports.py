@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.session import new_output_dir
-from tidewatch.sources.outputs import TEXT_OPTIONS
+from tidewatch.sources.outputs import TEXT_OPTIONS, save_table
 
 EXPORT_NAMES = ("monitors", "alerts", "events", "assets")
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export: header row, quoted fields that may span lines, inferred types."""
-    return (spark.read.option("header", "true").option("multiLine", "true").option("multiLine", "true")
+    return (spark.read.option("header", "true").option("multiLine", "true")
             .option("escape", '"').option("inferSchema", "true").csv(path))
 
 
@@ -65,10 +65,7 @@ def load_exports(spark: SparkSession, sources: Mapping[str, DataFrame | None], l
             continue
         path = f"{root}/{name}/load_date={load_date.isoformat()}"
         out = clean_columns(df).withColumn("load_date", F.lit(load_date))
-        out.write.mode("errorifexists").parquet(path)
-        table = spark.read.parquet(path).withColumn("load_date", F.lit(load_date))
-        table.createOrReplaceTempView(f"{schema_name}_{name}")
-        rows.append((name, spark.read.parquet(path).count(), load_date))
+        rows.append((name, save_table(out, f"{schema_name}_{name}", path).count(), load_date))
     return spark.createDataFrame(rows, "export string, row_count bigint, load_date date")
 
 

@@ -29,3 +29,10 @@ def write_tables(spark: SparkSession, label: str, tables: dict[str, DataFrame],
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write to a new folder and make it the table ``name``, replacing the
+    previous one, whose files stay."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -24,6 +24,10 @@ TABLES = (
     "audit_records",
     "webhook_deliveries",
     "trace_spans",
+    "description_sheet",
+    "object_sheet",
+    "rule_sheet",
+    "monitor_sheet",
 )
 
 
