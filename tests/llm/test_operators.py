@@ -119,6 +119,16 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mix(empty(docs)).count() == 0
 
 
+def test_mix_leaves_no_gap_that_a_document_fits(spark):
+    """Many long documents stop the filling again and again; one-word ones can close any gap."""
+    sizes = [300, 800, 200, 600, 450, 700, 90, 350] * 8 + [1] * 2000
+    rows = [(i, "w " * n, "long") for i, n in enumerate(sizes)] + [(-1, "w " * 9000, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        own = mixing.mix(docs, weights=(1.3, 1.0), seed=seed).where("source = 'long'").collect()
+        assert 0 <= own[0].target - sum(r["size"] * r["copies"] for r in own) < 1
+
+
 def test_fingerprints_of_alike_and_other_texts(spark, docs):
     rng = random.Random(1)
     a, b = (" ".join("".join(rng.choices(s, k=5)) for _ in range(300)) for s in ("abcdefgh", "ijklmnop"))

@@ -5,12 +5,14 @@ its own size; what a small source cannot take is shared out again.  A source
 whose target is 2.4 times its size takes every document twice for certain and
 samples the remaining 0.4.  For that, documents are ranked by their random odds
 divided by the odds of their inclusion probability, and the first ranks whose
-words fill the remainder are taken.  One more document, the longest that still
-fits, closes most of the gap left by whole documents.
+words fill the remainder are taken.  A document too long for what is left is
+passed over, until none that is left out would still fit.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Ranks are summed in slices of about so many documents.
 SLICE_ROWS = 5_000
-#: Times that the ranking is gone through to fill what whole documents left over.
-PASSES = 2
 
 
 def word_count(text: str) -> F.Column:
@@ -90,27 +90,27 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", importance:
               .withColumn("even", F.col("odds") * F.col("part") / (1 - F.col("part") + F.col("odds") * F.col("part")))
               .withColumn("slice", F.floor(F.col("slices") * F.coalesce("even", F.lit(0.0))))
               .select("doc_id", "source", "size", "source_size", "target", "whole", "odds", "key", "slice",
-                      F.when(F.col("whole") < most_copies, F.col("rest")).otherwise(0.0).alias("rest"),
-                      F.lit(False).alias("taken")))
-    # Documents too long for what is left stop a pass; the next one passes them over.
-    for _ in range(PASSES):
+                      F.when(F.col("whole") < most_copies, F.col("rest")).otherwise(0.0).alias("rest")))
+    # A document too long for what is left stops a pass; the next one goes on with those that still fit.
+    settled, more = [], True
+    while more:
         ranked = _fill(ranked).checkpoint()
-    fits = (ranked.where(~F.col("taken") & (F.col("size") > 0) & (F.col("size") <= F.col("rest")))
-            .groupBy(F.col("source").alias("s")).agg(F.max(F.struct("size", "slice", "nth")).alias("last")))
-    one_more = F.col("taken") | F.col("last").isNotNull()
-    return (ranked.join(fits, F.col("s").eqNullSafe(F.col("source")) & (F.col("last.size") == F.col("size"))
-                        & (F.col("last.slice") == F.col("slice")) & (F.col("last.nth") == F.col("nth")), "left")
+        fits = ~F.col("taken") & (F.col("size") > 0) & (F.col("size") <= F.col("rest"))
+        settled.append(ranked.where(~fits))
+        ranked = ranked.where(fits).drop("taken")
+        more = not ranked.isEmpty()
+    return (reduce(DataFrame.unionAll, settled)
             .select("doc_id", "size", "source", "source_size", "target",
-                    (F.col("whole") + one_more.cast("int")).cast("int").alias("copies")))
+                    (F.col("whole") + F.col("taken").cast("int")).cast("int").alias("copies")))
 
 
 def _fill(ranked: DataFrame) -> DataFrame:
-    """Take the first ranks of each source whose words fit into its ``rest``.
+    """Mark as ``taken`` the first ranks of each source whose words fit into its ``rest``, and lower that.
 
     Words are summed within slices of the ranking and over the slices before
     them, so no task sorts a whole source.
     """
-    open_size = F.when(~F.col("taken") & (F.col("size") <= F.col("rest")), F.col("size")).otherwise(0)
+    open_size = F.when(F.col("size") <= F.col("rest"), F.col("size")).otherwise(0)
     rows = ranked.withColumn("open", open_size)
     before = Window.partitionBy("source").orderBy("slice")
     ahead = (rows.groupBy("source", "slice").agg(F.sum("open").alias("words"))
@@ -118,13 +118,12 @@ def _fill(ranked: DataFrame) -> DataFrame:
                      (F.sum("words").over(before) - F.col("words")).alias("ahead")))
     within = (Window.partitionBy("source", "slice").orderBy("odds", "key", "size", "doc_id")
               .rowsBetween(Window.unboundedPreceding, 0))
-    rows = (rows.withColumn("run", F.sum("open").over(within)).withColumn("nth", F.row_number().over(within))
+    rows = (rows.withColumn("run", F.sum("open").over(within))
             .join(ahead, F.col("s").eqNullSafe(F.col("source")) & (F.col("b") == F.col("slice"))).drop("s", "b")
-            .withColumn("now", (F.col("open") > 0) & (F.col("ahead") + F.col("run") <= F.col("rest"))))
-    used = rows.groupBy(F.col("source").alias("s")).agg(F.sum(F.when(F.col("now"), F.col("open")).otherwise(0)).alias("used"))
+            .withColumn("taken", (F.col("open") > 0) & (F.col("ahead") + F.col("run") <= F.col("rest"))))
+    used = rows.groupBy(F.col("source").alias("s")).agg(F.sum(F.when(F.col("taken"), F.col("open")).otherwise(0)).alias("used"))
     return (rows.join(used, F.col("s").eqNullSafe(F.col("source")))
-            .withColumn("rest", F.col("rest") - F.col("used")).withColumn("taken", F.col("taken") | F.col("now"))
-            .drop("s", "used", "open", "run", "ahead", "now"))
+            .withColumn("rest", F.col("rest") - F.col("used")).drop("s", "used", "open", "run", "ahead"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
