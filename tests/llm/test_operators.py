@@ -191,3 +191,25 @@ def test_model_scores(docs):
     assert len(rows) == docs.count()
     assert all(r.score < 0 and r.n_known <= r.n_tokens and r.bits_per_byte > 0 for r in rows)
     assert context_mixing.score_documents(empty(docs).withColumn("learnt", F.lit(True))).count() == 0
+
+
+def test_model_counts_every_context_exactly(spark):
+    """Words of made-up letters; contexts of different words never share a count."""
+    rng = random.Random(4)
+    some = sorted({bytes(rng.choices(b"abcdxyz", k=rng.randint(0, 9))) for _ in range(400)})
+    keys, text, word = context_mixing.letter_contexts(some, np.zeros(len(some), np.int64))
+    place = np.arange(len(text)) - np.searchsorted(word, word)
+    for order, row in zip(context_mixing.ORDERS, keys):
+        ended = [some[w] + b" " for w in word]
+        # A context shorter than the order is known to begin the word.
+        seen = [(p < order, t[max(p - order, 0):p + 1]) for t, p in zip(ended, place)]
+        assert len(set(zip(seen, row.tolist()))) == len(set(seen)) == len(set(row.tolist()))
+    distinct = np.unique(keys)
+    half = context_mixing.ask(1, distinct, np.ones(len(distinct)), 3), context_mixing.ask(2, distinct[::2], np.full(len(distinct[::2]), 4), 3)
+    asked = spark.createDataFrame([r for t in half for r in t.to_pylist()], context_mixing._ASKED)
+    found = context_mixing.count_all(asked, (8, 0)).where("of = 1").toArrow()
+    both = 1 + 4 * (np.arange(len(distinct)) % 2 == 0)
+    whole = Counter()
+    for k, n in zip(distinct.tolist(), both.tolist()):
+        whole[k >> 8] += n
+    assert context_mixing.all_found(found, 2).tolist() == [[whole[k >> 8] for k in distinct.tolist()], both.tolist()]

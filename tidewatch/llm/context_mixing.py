@@ -1,8 +1,8 @@
 """Language-model scores by logistic context mixing.
 
 A document first names its kind, a cluster of texts with similar letters (much
-like a language).  Then the model predicts it bit by bit.  Several predictors, each a hashed table
-of bit counts for one length of context within the word, give their odds; a
+like a language).  Then the model predicts it bit by bit.  Several predictors, each with exact
+bit counts for one length of context within the word, give their odds; a
 mixer adds them up with weights that a gate selects by how many contexts have
 been seen before.  The weights are learnt online, each prediction being made
 as if its own occurrence had not been counted.  An adaptive map then corrects
@@ -13,7 +13,9 @@ its return likelier, so repeated passages cost little.
 
 Texts are read once.  Every block of documents is turned into numbers with a
 dictionary of its own; words are counted, learnt and scored once for the whole
-corpus and their scores travel back to the blocks that use them.
+corpus and their scores travel back to the blocks that use them.  Contexts are
+counted in as many parts as the corpus needs: each block sends the hashes it
+holds to their parts and gets the sums over all blocks back.
 """
 
 from __future__ import annotations
@@ -35,21 +37,22 @@ from tidewatch.session import new_output_dir
 
 #: Bytes of context of each predictor; 99 stands for the word so far.
 ORDERS = (1, 2, 3, 4, 6, 99)
-SLOTS = 1 << 20
 KINDS = 8
 BUCKETS = 33
 #: Words of a document that count as much as the model's own estimate.
 PRIOR_WORDS = 150.0
 #: Added to each count of clear and of set bits.
 DOUBT = 0.1
-WORDS_AT_ONCE = 10_000
+CHUNK_WORDS = 50_000
+LETTERS_AT_ONCE = 5_000
+#: Hashes that one part counts, about.
+PART_KEYS = 500_000
 
 
 @dataclass
 class Model:
-    """Odds of a set bit (log, by predictor and slot), mixing weights by gate and the correcting map."""
+    """Mixing weights by gate and the correcting map."""
 
-    odds: np.ndarray
     weights: np.ndarray
     map: np.ndarray
 
@@ -76,32 +79,102 @@ def find_kinds(docs: DataFrame, most: int = 2000) -> np.ndarray:
     return centres
 
 
-def bit_contexts(some: list[bytes], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots (predictor by bit), bits and word numbers of words of given kinds, each ended by a space."""
-    text = np.frombuffer(b" ".join(some) + b" ", np.uint8).astype(np.uint32)
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 64-bit numbers."""
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ x >> np.uint64(32)
+
+
+def pack(x: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, the lowest byte of all first, so that small ones compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(x: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def part_bits(keys: int) -> int:
+    """Leading bits of a hash that name its part."""
+    return max(3, int(np.ceil(np.log2(max(keys, 1) / PART_KEYS))))
+
+
+def ask(of: int, keys: np.ndarray, n: np.ndarray, bits: int) -> pa.Table:
+    """One row for each part that counts some of the sorted, distinct ``keys`` seen ``n`` times here."""
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    ends = np.append(starts[1:], len(keys))
+    return pa.table({
+        "of": pa.array(np.full(len(starts), of)), "part": pa.array(parts[starts]),
+        "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+        "n": pa.array([pack(n[a:b].astype(np.int64)) for a, b in zip(starts, ends)], pa.binary())})
+
+
+_ASKED = "of long, part long, keys binary, n binary"
+
+
+def count_all(asked: DataFrame, last_bits: tuple[int, ...]) -> DataFrame:
+    """``of, part, found``: for each key asked, how often keys were seen that differ in the last bits at most.
+
+    ``found`` holds one run of counts for each number of ``last_bits``.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        asked_keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(asked_keys), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unpack(x) for x in table["n"].to_pylist()])).astype(np.int64)
+        sums = []
+        for last in last_bits:
+            starts = np.flatnonzero(np.append(True, np.diff(keys >> np.uint64(last)) > 0))
+            sums.append(np.repeat(np.add.reduceat(n, starts), np.diff(np.append(starts, len(keys)))))
+        sums, ends = np.stack(sums), np.cumsum([len(k) for k in asked_keys])
+        found = [pack(sums[:, at[b - len(k):b]]) for k, b in zip(asked_keys, ends)]
+        return pa.table({"of": table["of"], "part": table["part"], "found": pa.array(found, pa.binary())})
+
+    return asked.groupBy("part").applyInArrow(count, "of long, part long, found binary")
+
+
+def all_found(parts: pa.Table, runs: int) -> np.ndarray:
+    """Counts (run by key) of all keys that were asked, in their order."""
+    rows = sorted(zip(parts["part"].to_pylist(), parts["found"].to_pylist()))
+    return np.concatenate([unpack(x).reshape(runs, -1) for _, x in rows], axis=1)
+
+
+def letter_contexts(some: list[bytes], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys (predictor by letter), letters and word numbers of words of given kinds, each ended by a space.
+
+    A key is the hash of the context, followed by the letter in its last eight bits.
+    """
+    text = np.frombuffer(b" ".join(some) + b" ", np.uint8)
+    letter = text.astype(np.uint64)
     sizes = np.fromiter(map(len, some), np.int64, len(some)) + 1
+    first = np.cumsum(sizes) - sizes
     word = np.repeat(np.arange(len(some)), sizes)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    mixed = lambda x: (x ^ x >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
-    kind = (kinds.astype(np.uint32) + np.uint32(1))[word] * np.uint32(0x3C6EF372)
-    contexts, h = [], mixed(kind + np.uint32(1))
+    place = np.arange(len(text)) - first[word]
+    kind = mixed(kinds.astype(np.uint64) + np.uint64(1))[word]
+    read = np.cumsum(mixed((place.astype(np.uint64) << np.uint64(8)) + letter + np.uint64(1)), dtype=np.uint64)
+    read = np.append(np.uint64(0), read[:-1])
+    so_far = mixed(read - read[first][word] + kind)
+    contexts, h = [], kind
     for back in range(1, max(x for x in ORDERS if x < 99) + 1):
-        before = np.zeros(len(text), np.uint32)
-        before[back:] = text[:-back] + 1
-        h = np.where(place >= back, mixed(h * np.uint32(0x01000193) + before), mixed(h + np.uint32(77)))
+        before = np.zeros(len(text), np.uint64)
+        before[back:] = letter[:-back]
+        h = mixed(h * np.uint64(0x100000001B3) + before + np.uint64(1))
         if back in ORDERS:
-            contexts.append(h)
-    prefix = mixed(kind + np.uint32(9))
-    for k in range(1, int(sizes.max())):
-        at = np.flatnonzero(place == k)
-        prefix[at] = mixed(prefix[at - 1] * np.uint32(0x01000193) + text[at - 1])
-    contexts.append(prefix)
-    shifts = np.arange(7, -1, -1, dtype=np.uint32)
-    bits = (text[:, None] >> shifts & 1).astype(np.uint8)
-    node = (np.uint32(256) | text)[:, None] >> shifts + np.uint32(1)
-    slots = np.stack([mixed((c * np.uint32(0x9E3779B1))[:, None] + node * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-                      for c in contexts])
-    return slots.reshape(len(ORDERS), -1), bits.ravel(), np.repeat(word, 8)
+            contexts.append(np.where(place >= back, h, so_far))
+    return np.stack([*contexts, so_far]) & ~np.uint64(255) | letter, text, word
+
+
+def bit_odds(seen: np.ndarray, text: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of a set bit (predictor by bit) and the bits.
+
+    ``seen`` counts, by number of leading bits, predictor and letter, the
+    letters that begin with the same bits; ``own`` of them are left out.
+    """
+    bits = np.unpackbits(text)
+    same, other = np.maximum(seen[1:] - own, 0), seen[:-1] - seen[1:]
+    odds = np.log((same + DOUBT) / (other + DOUBT)).astype(np.float32)
+    return np.moveaxis(odds, 0, -1).reshape(len(ORDERS), -1) * np.where(bits, np.float32(1), np.float32(-1)), bits
 
 
 def gate(odds: np.ndarray) -> np.ndarray:
@@ -117,96 +190,77 @@ def bucket(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(2 * x) + BUCKETS // 2, 0, BUCKETS - 1).astype(np.int64)
 
 
-def count_bits(vocabulary: DataFrame) -> np.ndarray:
-    """Clear and set bits seen by each predictor in each slot, over all training words.
+def chunk_odds(some: list[bytes], kinds: np.ndarray, parts: pa.Table, own: int = 0) -> Iterator[tuple]:
+    """Odds, bits and word numbers of each run of a chunk's letters."""
+    keys, text, word = letter_contexts(some, kinds)
+    found = all_found(parts, 9)
+    at = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+    for a in range(0, len(text), LETTERS_AT_ONCE):
+        b = a + LETTERS_AT_ONCE
+        yield *bit_odds(found[:, at[:, a:b]], text[a:b], own), np.repeat(word[a:b], 8)
 
-    The table has a fixed size, whatever the corpus; tasks send the slots they used.
-    """
-    part = 1 << 14
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(ORDERS), SLOTS * 2), np.float32)
-        for batch in batches:
-            some, kinds, n = utf8(batch.column(0)), np.asarray(batch.column(1)), np.asarray(batch.column(2)).astype(np.float64)
-            for k in range(0, len(some), WORDS_AT_ONCE):
-                slots, bits, word = bit_contexts(some[k:k + WORDS_AT_ONCE], kinds[k:k + WORDS_AT_ONCE])
-                weight = n[k:k + WORDS_AT_ONCE][word]
-                for row, slot in zip(seen, slots):
-                    row += np.bincount(slot.astype(np.int64) * 2 + bits, weight, SLOTS * 2)
-        for number, counts in enumerate(seen.reshape(-1, part)):
-            at = np.flatnonzero(counts)
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int32()), pa.array([at.astype(np.uint16).tobytes()], pa.binary()),
-                     pa.array([counts[at].tobytes()], pa.binary())], ["part", "at", "n"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(part, np.float64)
-        for at, n in zip(table["at"].to_pylist(), table["n"].to_pylist()):
-            total[np.frombuffer(at, np.uint16)] += np.frombuffer(n, np.float32)
-        return pa.table({"part": table["part"][:1], "n": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    found = (vocabulary.where("n > 0").select("word", "kind", "n").mapInArrow(count, "part int, at binary, n binary")
-             .groupBy("part").applyInArrow(add, "part int, n binary").collect())
-    table = np.zeros((len(ORDERS) * SLOTS * 2 // part, part), np.float32)
-    for r in found:
-        table[r.part] = np.frombuffer(r.n, np.float32)
-    return table.reshape(len(ORDERS), SLOTS, 2)
-
-
-def learn_mixer(vocabulary: DataFrame, counts: np.ndarray, rate: float = 0.2) -> Model:
-    """Learn weights and map online in every task, then average them by words seen."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(counts)  # of fixed size
+
+def learn_mixer(chunks: DataFrame, counts: DataFrame, rate: float = 0.2) -> Model:
+    """Learn weights and map online in every chunk of words, then average them by words seen."""
     gates = len(ORDERS) + 1
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+    def learn(vocabulary: pa.Table, parts: pa.Table) -> pa.Table:
         weights = np.full((gates, len(ORDERS)), 0.3)
         hits, seen = np.zeros((gates, BUCKETS, 2)), 0.0
-        for batch in batches:
-            some, kinds, n = utf8(batch.column(0)), np.asarray(batch.column(1)), np.asarray(batch.column(2)).astype(np.float64)
-            for k in range(0, len(some), 500):
-                slots, bits, word = bit_contexts(some[k:k + 500], kinds[k:k + 500])
-                weight = n[k:k + 500][word]
-                x = np.empty(slots.shape, np.float32)
-                for row, (slot, own) in enumerate(zip(slots, table)):
-                    at = own[slot]
-                    clear, set_ = at[:, 0] - (bits == 0), at[:, 1] - bits
-                    x[row] = np.log((np.maximum(set_, 0) + DOUBT) / (np.maximum(clear, 0) + DOUBT))
-                g = gate(x)
-                mixed = np.einsum("kn,kn->n", x, weights.astype(np.float32).T[:, g])
-                miss = (bits - squash(mixed)) * weight
-                hits += np.bincount((g * BUCKETS + bucket(mixed)) * 2 + bits, weight, hits.size).reshape(hits.shape)
-                scale = np.bincount(g, weight, gates)[:, None] + 1e-9
-                weights += rate * np.stack([np.bincount(g, miss * row, gates) for row in x], axis=1) / scale
-                seen += weight.sum()
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (seen, weights.tobytes(), hits.tobytes())],
-                                             ["seen", "weights", "hits"])
-
-    found = vocabulary.where("n > 0").select("word", "kind", "n").mapInArrow(learn, "seen double, weights binary, hits binary").collect()
-    odds = np.log((counts[..., 1] + DOUBT) / (counts[..., 0] + DOUBT)).astype(np.float32)
-    shared.destroy()
+        n = np.asarray(vocabulary["n"]).astype(np.float64)
+        for x, bits, word in chunk_odds(vocabulary["word"].to_pylist(), np.asarray(vocabulary["kind"]), parts, own=1):
+            weight = n[word]
+            g = gate(x)
+            mix = np.einsum("kn,kn->n", x, weights.astype(np.float32).T[:, g])
+            miss = (bits - squash(mix)) * weight
+            hits += np.bincount((g * BUCKETS + bucket(mix)) * 2 + bits, weight, hits.size).reshape(hits.shape)
+            scale = np.bincount(g, weight, gates)[:, None] + 1e-9
+            weights += rate * np.stack([np.bincount(g, miss * row, gates) for row in x], axis=1) / scale
+            seen += weight.sum()
+        return pa.table({"seen": [seen], "weights": [weights.tobytes()], "hits": [hits.tobytes()]})
+
+    found = (chunks.groupBy("chunk").cogroup(counts.groupBy("of"))
+             .applyInArrow(learn, "seen double, weights binary, hits binary").where("seen > 0").collect())
+    expected = squash((np.arange(BUCKETS) - BUCKETS // 2) / 2)
     if not found:
-        return Model(odds, np.full((gates, len(ORDERS)), 0.3), np.tile(squash((np.arange(BUCKETS) - BUCKETS // 2) / 2), (gates, 1)))
+        return Model(np.full((gates, len(ORDERS)), 0.3), np.tile(expected, (gates, 1)))
     total = sum(r.seen for r in found)
     weights = sum(np.frombuffer(r.weights).reshape(gates, -1) * (r.seen / total) for r in found)
     hits = sum(np.frombuffer(r.hits).reshape(gates, BUCKETS, 2) for r in found)
-    expected = squash((np.arange(BUCKETS) - BUCKETS // 2) / 2)
-    return Model(odds, weights, (hits[..., 1] + 20 * expected) / (hits.sum(-1) + 20))
-
-
-def word_scores(some: list[bytes], kinds: np.ndarray, model: Model) -> np.ndarray:
-    """Natural log of each word's probability."""
-    out = []
-    for k in range(0, len(some), WORDS_AT_ONCE):
-        slots, bits, word = bit_contexts(some[k:k + WORDS_AT_ONCE], kinds[k:k + WORDS_AT_ONCE])
-        x = np.stack([own[slot] for own, slot in zip(model.odds, slots)])
-        g = gate(x)
-        mixed = np.einsum("kn,kn->n", x, model.weights.astype(np.float32).T[:, g])
-        p = (squash(mixed) + model.map[g, bucket(mixed)]) / 2
-        out.append(np.bincount(word, np.log(np.where(bits, p, 1 - p))))
-    return np.concatenate(out) if out else np.zeros(0)
+    return Model(weights, (hits[..., 1] + 20 * expected) / (hits.sum(-1) + 20))
+
+
+def score_vocabulary(vocabulary: DataFrame, folder: str) -> DataFrame:
+    """``word, kind, n, log_p`` of all words (word, total, kind, n): their count and log probability by themselves."""
+    spark = vocabulary.sparkSession
+    words_, letters = vocabulary.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("word") + 1), F.lit(0))).first()
+    chunks = vocabulary.withColumn("chunk", F.pmod(F.xxhash64("word", "kind"), F.lit(words_ // CHUNK_WORDS + 1)))
+    bits = part_bits(2 * letters)
+
+    def ask_letters(table: pa.Table) -> pa.Table:
+        keys, _, word = letter_contexts(table["word"].to_pylist(), np.asarray(table["kind"]))
+        distinct, at = np.unique(keys, return_inverse=True)
+        own = np.asarray(table["n"])[word]
+        # Near a word's start several predictors share a context, which counts once.
+        shared = np.stack([(keys[:k] == keys[k]).any(0) for k in range(len(keys))])
+        n = np.bincount(at.ravel(), np.where(shared, 0, own).ravel(), len(distinct))
+        return ask(table["chunk"][0].as_py(), distinct, n, bits)
+
+    count_all(chunks.groupBy("chunk").applyInArrow(ask_letters, _ASKED), tuple(range(8, -1, -1))).write.parquet(f"{folder}/letters")
+    counts = spark.read.schema("of long, part long, found binary").parquet(f"{folder}/letters")
+    model = learn_mixer(chunks, counts)
+
+    def score(table: pa.Table, parts: pa.Table) -> pa.Table:
+        log_p = np.zeros(len(table))
+        for x, bits, word in chunk_odds(table["word"].to_pylist(), np.asarray(table["kind"]), parts):
+            g = gate(x)
+            mix = np.einsum("kn,kn->n", x, model.weights.astype(np.float32).T[:, g])
+            p = (squash(mix) + model.map[g, bucket(mix)]) / 2
+            log_p[word[0]:word[-1] + 1] += np.bincount(word - word[0], np.log(np.where(bits, p, 1 - p)))
+        return pa.table({"word": table["word"], "kind": table["kind"], "n": table["total"], "log_p": log_p})
+
+    return (chunks.groupBy("chunk").cogroup(counts.groupBy("of"))
+            .applyInArrow(score, "word binary, kind int, n long, log_p double"))
 
 
 _BLOCKS = "block long, doc_id long, learnt boolean, size long, ids array<int>, times array<int>, id int, word binary, kind int, n long"
@@ -276,17 +330,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = spark.read.schema("word binary, total long, kinds array<struct<kind: int, n: long>>").parquet(f"{folder}/words")
     tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
     vocabulary = totals.select("word", "total", F.inline("kinds"))
-    learned = learn_mixer(vocabulary, count_bits(vocabulary))
-    shared = spark.sparkContext.broadcast((learned.odds, learned.weights, learned.map))  # of fixed size
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(*shared.value)
-        for batch in batches:
-            log_p = word_scores(utf8(batch.column(0)), np.asarray(batch.column(1)), model)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_p)], ["word", "kind", "n", "log_p"])
-
-    scored = (vocabulary.select("word", "kind", F.col("total").alias("n"))
-              .mapInArrow(score_words, "word binary, kind int, n long, log_p double"))
+    scored = score_vocabulary(vocabulary, folder)
     used = (in_blocks.select("block", "id", "word", "kind").join(scored, ["word", "kind"])
             .select(F.col("block").alias("of"), "id", "n", "log_p", F.octet_length("word").alias("bytes")))
 
