@@ -213,3 +213,21 @@ def test_model_counts_every_context_exactly(spark):
     for k, n in zip(distinct.tolist(), both.tolist()):
         whole[k >> 8] += n
     assert context_mixing.all_found(found, 2).tolist() == [[whole[k >> 8] for k in distinct.tolist()], both.tolist()]
+
+
+def test_fluent_text_scores_above_its_shuffled_words(spark):
+    """Made-up sentences in which each word has few successors."""
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    after = {w: rng.sample(names, 3) for w in names}
+    rows = []
+    for i in range(300):
+        text = [rng.choice(names)]
+        while len(text) < 80:
+            text.append(rng.choice(after[text[-1]]))
+        rows.append((i, " ".join(text), i >= 40))
+        if i < 40:
+            rows.append((1000 + i, " ".join(rng.sample(text, len(text))), False))
+    scores = {r.doc_id: r.score for r in context_mixing.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, learnt boolean")).collect()}
+    assert all(scores[i] > scores[1000 + i] + 5 for i in range(40))

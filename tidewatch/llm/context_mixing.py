@@ -8,6 +8,8 @@ been seen before.  The weights are learnt online, each prediction being made
 as if its own occurrence had not been counted.  An adaptive map then corrects
 the mixed probability by how often such predictions came true.
 
+In its place in the text, a word's probability is then informed by the words
+that followed the same one and the same two words in other training texts.
 Within a document the estimate adapts once more: each word already read makes
 its return likelier, so repeated passages cost little.
 
@@ -26,6 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +44,8 @@ KINDS = 8
 BUCKETS = 33
 #: Words of a document that count as much as the model's own estimate.
 PRIOR_WORDS = 150.0
+#: Words after the one and the two words before that count as much as the estimate without them.
+PRIOR_FOLLOWERS = (100.0, 10.0)
 #: Added to each count of clear and of set bits.
 DOUBT = 0.1
 CHUNK_WORDS = 50_000
@@ -263,13 +268,52 @@ def score_vocabulary(vocabulary: DataFrame, folder: str) -> DataFrame:
             .applyInArrow(score, "word binary, kind int, n long, log_p double"))
 
 
-_BLOCKS = "block long, doc_id long, learnt boolean, size long, ids array<int>, times array<int>, id int, word binary, kind int, n long"
+def followers(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every word with the one and the two before it, and the number of the word before.
+
+    A text's end also stands before its first word, which has no second word before it.
+    """
+    ends = np.cumsum(sizes)
+    before = np.roll(ids, 1)
+    before[ends - sizes] = ids[ends - 1]
+    prime = np.uint64(0x100000001B3)
+    two = mixed(mixed(marks[before]) * prime + marks[ids])
+    three = mixed(np.roll(two, 1) * prime + marks[ids])
+    three[ends - sizes] = two[ends - sizes]
+    return two, three, before
+
+
+def lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Values and lengths of lists."""
+    return tuple(np.concatenate([np.asarray(f(x)) for x in column.chunks]) for f in (lambda x: x.flatten(), lambda x: x.value_lengths()))
+
+
+def count_followers(blocks: DataFrame) -> DataFrame:
+    """How often all training texts hold each block's runs of two and of three words."""
+    bits = part_bits(2 * (blocks.agg(F.sum("size")).first()[0] or 0))
+
+    def ask_words(table: pa.Table) -> pa.Table:
+        documents, own = table.filter(pc.is_null(table["id"])), table.filter(pc.is_valid(table["id"]))
+        marks = np.asarray(own["mark"])[np.argsort(np.asarray(own["id"]))].view(np.uint64)
+        ids, sizes = lists(documents["ids"])
+        two, three, _ = followers(ids, sizes, marks)
+        learnt = np.repeat(np.array(documents["learnt"].to_pylist(), bool), sizes)
+        later = learnt.copy()
+        later[np.cumsum(sizes) - sizes] = False
+        distinct, at = np.unique(np.concatenate([two, three]), return_inverse=True)
+        return ask(table["block"][0].as_py(), distinct, np.bincount(at, np.concatenate([learnt, later]), len(distinct)), bits)
+
+    rows = blocks.select("block", "learnt", "ids", "id", F.when(F.col("id").isNotNull(), F.xxhash64("word")).alias("mark"))
+    return count_all(rows.groupBy("block").applyInArrow(ask_words, _ASKED), (0,))
+
+
+_BLOCKS = "block long, doc_id long, learnt boolean, size long, ids array<int>, id int, word binary, kind int, n long"
 
 
 def number_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     """Turn documents (doc_id, learnt, text) into blocks of numbered words.
 
-    A document row lists its distinct words with their counts; a word row gives
+    A document row lists its words in their order; a word row gives
     a number's word, the kind of text it stands in and its count in training
     documents.  The end of a text is the empty word.
     """
@@ -295,12 +339,10 @@ def number_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
             doc = np.repeat(np.arange(len(cut)), sizes)
             distinct, ids = np.unique(np.asarray(flat.indices) * np.int64(KINDS) + kinds[doc], return_inverse=True)
             known, found = len(distinct), flat.dictionary.take(pa.array(distinct // KINDS))
-            pair, times = np.unique(doc * known + ids, return_counts=True)
-            ends = pa.array(np.searchsorted(pair, np.arange(len(cut) + 1) * known).astype(np.int32))
+            ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
             n = np.bincount(ids[np.array(learnt.to_pylist(), bool)[doc]], minlength=known)
             yield rows(len(cut), doc_id=doc_id, learnt=learnt, size=pa.array(sizes),
-                       ids=pa.ListArray.from_arrays(ends, pa.array((pair % known).astype(np.int32))),
-                       times=pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))))
+                       ids=pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
             for k in range(0, known, 50_000):
                 part = found[k:k + 50_000]
                 yield rows(len(part), id=pa.array(np.arange(k, k + len(part))), word=part,
@@ -332,28 +374,54 @@ def score_documents(docs: DataFrame) -> DataFrame:
     vocabulary = totals.select("word", "total", F.inline("kinds"))
     scored = score_vocabulary(vocabulary, folder)
     used = (in_blocks.select("block", "id", "word", "kind").join(scored, ["word", "kind"])
-            .select(F.col("block").alias("of"), "id", "n", "log_p", F.octet_length("word").alias("bytes")))
+            .select(F.col("block").alias("of"), "id", "n", "log_p", F.octet_length("word").alias("bytes"),
+                    F.xxhash64("word").alias("mark"))
+            .unionByName(count_followers(blocks), allowMissingColumns=True))
 
-    def add_up(documents: pa.Table, block_words: pa.Table) -> pa.Table:
+    def add_up(documents: pa.Table, found: pa.Table) -> pa.Table:
+        block_words, parts = found.filter(pc.is_valid(found["id"])), found.filter(pc.is_null(found["id"]))
         order = np.argsort(np.asarray(block_words["id"]))
-        n, log_p, length = (np.asarray(block_words[c])[order] for c in ("n", "log_p", "bytes"))
-        ids, times = (np.concatenate([np.asarray(x.flatten()) for x in documents[c].chunks]) for c in ("ids", "times"))
-        held = np.concatenate([np.asarray(x.value_lengths()) for x in documents["ids"].chunks])
-        doc = np.repeat(np.arange(len(documents)), held)
+        n, log_p, length, marks = (np.asarray(block_words[c])[order] for c in ("n", "log_p", "bytes", "mark"))
+        ids, size = lists(documents["ids"])
+        doc, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
         total = lambda x: np.bincount(doc, x, minlength=len(documents))
         base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        # The k-th return of a word: (prior * p + k) / (prior + words read so far).
-        again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        each = np.log(np.repeat(PRIOR_WORDS * np.exp(log_p[ids]), times) + again)
-        size = np.asarray(documents["size"])
-        read = np.cumsum(np.log(PRIOR_WORDS + np.arange(size.max())))[size - 1]
-        score = (np.bincount(np.repeat(doc, times), each, minlength=len(documents)) - read - np.log(KINDS)) / np.log(10)
-        return pa.table({"doc_id": documents["doc_id"], "learnt": documents["learnt"], "n_tokens": size,
-                         "n_known": total(times * (n[ids] > 0)).astype(np.int64), "train_tokens": np.full(len(size), tokens),
-                         "base_score": total(times * base[ids]), "score": score,
-                         "bits_per_byte": -score / np.log10(2) / total(times * (length[ids] + 1))})
-
-    return (blocks.where("word IS NULL").select("block", "doc_id", "learnt", "size", "ids", "times").groupBy("block")
+
+        def within(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """How often each number stands earlier in its document, and in all of it."""
+            pair = doc * (x.max() + 1) + x
+            order = np.argsort(pair, kind="stable")
+            starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+            times = np.diff(np.append(starts, len(x)))
+            earlier, all_ = np.empty(len(x), np.int64), np.empty(len(x), np.int64)
+            earlier[order], all_[order] = np.arange(len(x)) - np.repeat(starts, times), np.repeat(times, times)
+            return earlier, all_
+
+        # A training text is scored by what follows in the others.
+        learnt = np.repeat(np.array(documents["learnt"].to_pylist(), bool), size)
+        two, three, before = followers(ids, size, marks.view(np.uint64))
+        at = np.unique(np.concatenate([two, three]), return_inverse=True)[1]
+        two, three = np.split(at, 2)
+        counts = all_found(parts, 1)[0]
+        again, _ = within(ids)
+        after_one = counts[two] - learnt * within(two)[1]
+        after_two = counts[three] - learnt * within(three)[1]
+        ones = n[before] - learnt * within(before)[1]
+        twos = np.roll(after_one, 1)
+        after_two[first] = twos[first] = 0
+        each = log_p[ids]
+        with np.errstate(divide="ignore"):
+            for prior, seen, of in zip(PRIOR_FOLLOWERS, (after_one, after_two), (ones, twos)):
+                each = np.logaddexp(np.log(prior) + each, np.log(seen)) - np.log(prior + of)
+            # The k-th return of a word: (prior * p + k) / (prior + words read so far).
+            each = np.logaddexp(np.log(PRIOR_WORDS) + each, np.log(again)) - np.log(PRIOR_WORDS + np.arange(len(ids)) - first[doc])
+        score = (total(each) - np.log(KINDS)) / np.log(10)
+        return pa.table({"doc_id": documents["doc_id"], "learnt": documents["learnt"], "n_tokens": size.astype(np.int64),
+                         "n_known": total(n[ids] > 0).astype(np.int64), "train_tokens": np.full(len(size), tokens),
+                         "base_score": total(base[ids]), "score": score,
+                         "bits_per_byte": -score / np.log10(2) / total(length[ids] + 1)})
+
+    return (blocks.where("word IS NULL").select("block", "doc_id", "learnt", "ids").groupBy("block")
             .cogroup(used.groupBy("of"))
             .applyInArrow(add_up, "doc_id long, learnt boolean, n_tokens long, n_known long, train_tokens long, "
                                   "base_score double, score double, bits_per_byte double"))
