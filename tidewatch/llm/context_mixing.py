@@ -48,8 +48,10 @@ PRIOR_WORDS = 150.0
 PRIOR_FOLLOWERS = (100.0, 10.0)
 #: Added to each count of clear and of set bits.
 DOUBT = 0.1
-CHUNK_WORDS = 50_000
-LETTERS_AT_ONCE = 5_000
+CHUNK_WORDS = 12_000
+LETTERS_AT_ONCE = 2_000
+#: Text of one block.
+BLOCK_BYTES = 6 << 20
 #: Hashes that one part counts, about.
 PART_KEYS = 500_000
 
@@ -92,12 +94,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def pack(x: np.ndarray) -> bytes:
-    """64-bit numbers as bytes, the lowest byte of all first, so that small ones compress well."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers as bytes, the lowest byte of all first, so that small ones compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
 
 
 def unpack(x: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def part_bits(keys: int) -> int:
@@ -251,7 +253,8 @@ def score_vocabulary(vocabulary: DataFrame, folder: str) -> DataFrame:
         n = np.bincount(at.ravel(), np.where(shared, 0, own).ravel(), len(distinct))
         return ask(table["chunk"][0].as_py(), distinct, n, bits)
 
-    count_all(chunks.groupBy("chunk").applyInArrow(ask_letters, _ASKED), tuple(range(8, -1, -1))).write.parquet(f"{folder}/letters")
+    (count_all(chunks.groupBy("chunk").applyInArrow(ask_letters, _ASKED), tuple(range(8, -1, -1)))
+     .write.option("compression", "zstd").parquet(f"{folder}/letters"))
     counts = spark.read.schema("of long, part long, found binary").parquet(f"{folder}/letters")
     model = learn_mixer(chunks, counts)
 
@@ -283,9 +286,10 @@ def followers(ids: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[np
     return two, three, before
 
 
-def lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Values and lengths of lists."""
-    return tuple(np.concatenate([np.asarray(f(x)) for x in column.chunks]) for f in (lambda x: x.flatten(), lambda x: x.value_lengths()))
+def read_ids(documents: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of all documents, and how many each has."""
+    ids = [unpack(x, np.int32) for x in documents["ids"].to_pylist()]
+    return np.concatenate(ids), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
 def count_followers(blocks: DataFrame) -> DataFrame:
@@ -295,7 +299,7 @@ def count_followers(blocks: DataFrame) -> DataFrame:
     def ask_words(table: pa.Table) -> pa.Table:
         documents, own = table.filter(pc.is_null(table["id"])), table.filter(pc.is_valid(table["id"]))
         marks = np.asarray(own["mark"])[np.argsort(np.asarray(own["id"]))].view(np.uint64)
-        ids, sizes = lists(documents["ids"])
+        ids, sizes = read_ids(documents)
         two, three, _ = followers(ids, sizes, marks)
         learnt = np.repeat(np.array(documents["learnt"].to_pylist(), bool), sizes)
         later = learnt.copy()
@@ -307,7 +311,7 @@ def count_followers(blocks: DataFrame) -> DataFrame:
     return count_all(rows.groupBy("block").applyInArrow(ask_words, _ASKED), (0,))
 
 
-_BLOCKS = "block long, doc_id long, learnt boolean, size long, ids array<int>, id int, word binary, kind int, n long"
+_BLOCKS = "block long, doc_id long, learnt boolean, size long, ids binary, id int, word binary, kind int, n long"
 
 
 def number_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -329,7 +333,7 @@ def number_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
             return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(count, f.type)).cast(f.type) for f in schema],
                                               schema=schema)
 
-        for batch in slices(batches):
+        for batch in slices(batches, BLOCK_BYTES):
             doc_id, learnt, texts = batch.columns
             texts = utf8(texts)
             kinds = np.stack([((letter_use(t) - centres) ** 2).sum(-1).argmin() for t in texts])
@@ -339,10 +343,9 @@ def number_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
             doc = np.repeat(np.arange(len(cut)), sizes)
             distinct, ids = np.unique(np.asarray(flat.indices) * np.int64(KINDS) + kinds[doc], return_inverse=True)
             known, found = len(distinct), flat.dictionary.take(pa.array(distinct // KINDS))
-            ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
             n = np.bincount(ids[np.array(learnt.to_pylist(), bool)[doc]], minlength=known)
             yield rows(len(cut), doc_id=doc_id, learnt=learnt, size=pa.array(sizes),
-                       ids=pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+                       ids=pa.array([pack(x) for x in np.split(ids.astype(np.int32), np.cumsum(sizes)[:-1])], pa.binary()))
             for k in range(0, known, 50_000):
                 part = found[k:k + 50_000]
                 yield rows(len(part), id=pa.array(np.arange(k, k + len(part))), word=part,
@@ -382,7 +385,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         block_words, parts = found.filter(pc.is_valid(found["id"])), found.filter(pc.is_null(found["id"]))
         order = np.argsort(np.asarray(block_words["id"]))
         n, log_p, length, marks = (np.asarray(block_words[c])[order] for c in ("n", "log_p", "bytes", "mark"))
-        ids, size = lists(documents["ids"])
+        ids, size = read_ids(documents)
         doc, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
         total = lambda x: np.bincount(doc, x, minlength=len(documents))
         base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
