@@ -48,7 +48,7 @@ PRIOR_WORDS = 150.0
 PRIOR_FOLLOWERS = (100.0, 10.0)
 #: Added to each count of clear and of set bits.
 DOUBT = 0.1
-CHUNK_WORDS = 12_000
+CHUNK_WORDS = 20_000
 LETTERS_AT_ONCE = 2_000
 #: Text of one block.
 BLOCK_BYTES = 6 << 20
@@ -94,12 +94,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def pack(x: np.ndarray) -> bytes:
-    """Numbers as bytes, the lowest byte of all first, so that small ones compress well."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+    """Numbers as compressed bytes, after their size; the lowest byte of all comes first, as most numbers are small."""
+    plain = np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(plain, asbytes=True)
 
 
 def unpack(x: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    plain = pa.Codec("zstd").decompress(x[8:], int.from_bytes(x[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def part_bits(keys: int) -> int:
