@@ -109,6 +109,15 @@ def test_near_duplicates_equal_a_full_comparison(docs):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_copies_without_id_keep_their_group(spark):
+    """Made-up texts: exact copies and a near copy, some without id."""
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (7, text), (5, text), (9, text + " more"), (None, text + " more"), (None, "alone here")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()
+    assert sorted((r.n_shingles, r.component_id) for r in found if r.n_shingles > 1) == [(39, 5)] * 3 + [(40, 5)] * 2
+    assert [r.component_id for r in found if r.n_shingles == 1] == [None]
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix(docs.where("length(text) < 1000")).collect()
     assert all(0 <= r["copies"] <= 3 for r in rows)

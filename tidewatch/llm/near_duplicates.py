@@ -223,8 +223,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = kept(signatures(rows, size).drop("text"), "signatures")
     named = signed.where("node IS NOT NULL")
-    nodes = kept(named.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "bands", "sketch")).alias("x"))
-                 .select("node", "x.*"), "nodes")
+    nodes = kept(named.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "bands", "sketch")).alias("x"),
+                                             F.min("doc_id").alias("least_id"))  # the first id that is not null
+                 .select("node", "x.*", "least_id"), "nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(members.join(shared, "band"), "members")
@@ -275,9 +276,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             .groupBy("band", "i", "j").applyInArrow(_compare_tiles(least), "a long, b long"))
     connect(rest, "links-rest")
 
-    groups = (nodes.select("node", "doc_id").join(parts, "node", "left")
-              .select("node", "doc_id", F.coalesce("component", "node").alias("group")))
-    first = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    groups = (nodes.select("node", "least_id").join(parts, "node", "left")
+              .select("node", "least_id", F.coalesce("component", "node").alias("group")))
+    first = groups.groupBy("group").agg(F.min("least_id").alias("component_id"))
     return (signed.select("doc_id", "text_hash", "n_shingles", "node")
             .join(groups.select("node", "group"), "node", "left").join(first, "group", "left")
             .select("doc_id", "text_hash", "n_shingles", "group",
