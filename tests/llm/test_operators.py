@@ -202,6 +202,18 @@ def test_model_scores(docs):
     assert context_mixing.score_documents(empty(docs).withColumn("learnt", F.lit(True))).count() == 0
 
 
+def test_kinds_cover_all_training_documents(spark, tmp_path):
+    """Made-up texts in eight alphabets; each centre is the exact mean of its own."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwx"[3 * (i % 8):][:3], k=300)) for i in range(2600)]
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, learnt boolean")
+    uses = np.stack([context_mixing.letter_use(t.encode()) for t in texts])
+    expected = np.stack([uses[k::8].mean(0) for k in range(8)])
+    centres = context_mixing.find_kinds(docs, str(tmp_path))
+    nearest = ((expected[:, None] - centres) ** 2).sum(-1).argmin(1)
+    assert sorted(nearest) == list(range(8)) and np.abs(centres[nearest] - expected).max() < 1e-4
+
+
 def test_model_counts_every_context_exactly(spark):
     """Words of made-up letters; contexts of different words never share a count."""
     rng = random.Random(4)

@@ -13,7 +13,7 @@ that followed the same one and the same two words in other training texts.
 Within a document the estimate adapts once more: each word already read makes
 its return likelier, so repeated passages cost little.
 
-Texts are read once.  Every block of documents is turned into numbers with a
+Texts are read twice, first to find the kinds.  Every block of documents is turned into numbers with a
 dictionary of its own; words are counted, learnt and scored once for the whole
 corpus and their scores travel back to the blocks that use them.  Contexts are
 counted in as many parts as the corpus needs: each block sends the hashes it
@@ -34,13 +34,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewatch.llm.batches import add_columns, read_rows, slices, utf8, words
+from tidewatch.llm.batches import read_rows, slices, utf8, words
 from tidewatch.llm.toxicity import fold
 from tidewatch.session import new_output_dir
 
 #: Bytes of context of each predictor; 99 stands for the word so far.
 ORDERS = (1, 2, 3, 4, 6, 99)
 KINDS = 8
+#: Steps in which the use of a letter is measured to find the kinds.
+USE_STEPS = 65_535
 BUCKETS = 33
 #: Words of a document that count as much as the model's own estimate.
 PRIOR_WORDS = 150.0
@@ -67,23 +69,6 @@ def letter_use(text: bytes) -> np.ndarray:
     return np.sqrt(np.bincount(np.frombuffer(text.lower(), np.uint8), minlength=256) / max(len(text), 1))
 
 
-def find_kinds(docs: DataFrame, most: int = 2000) -> np.ndarray:
-    """Centres of ``KINDS`` clusters of letter use, from at most ``most`` training documents."""
-    order = F.xxhash64("doc_id")
-    chosen = docs.where("learnt AND doc_id IS NOT NULL").select("doc_id").distinct().orderBy(order, "doc_id").limit(most)
-    used = add_columns(docs.join(F.broadcast(chosen), "doc_id").select("text"), "use binary",
-                       lambda: lambda batch: [[letter_use(t).tobytes() for t in utf8(batch.column(0))]])
-    rows = sorted(r.use for r in used.select("use").collect()) or [letter_use(b"").tobytes()]
-    x = np.stack([np.frombuffer(r) for r in rows])
-    centres = x[:1]
-    while len(centres) < KINDS:  # start far apart
-        centres = np.vstack([centres, x[((x[:, None] - centres) ** 2).sum(-1).min(1).argmax()]])
-    for _ in range(20):
-        nearest = ((x[:, None] - centres) ** 2).sum(-1).argmin(1)
-        centres = np.stack([x[nearest == k].mean(0) if (nearest == k).any() else centres[k] for k in range(KINDS)])
-    return centres
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes of 64-bit numbers."""
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
@@ -102,6 +87,67 @@ def unpack(x: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def all_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Letter use in whole steps, a document a row."""
+    for batch in batches:
+        for uses in batch.column(0).to_pylist():
+            yield unpack(uses, np.uint16).reshape(-1, 256)
+
+
+def apart(uses: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances (document by centre)."""
+    x, c = uses.astype(np.float64), centres.astype(np.float64)
+    return np.maximum((x * x).sum(1)[:, None] + (c * c).sum(1) - 2 * x @ c.T, 0)
+
+
+def find_kinds(docs: DataFrame, folder: str) -> np.ndarray:
+    """Centres of ``KINDS`` clusters of letter use, over all training documents.
+
+    A start is drawn by its squared distance from those before it; the farthest
+    texts would be single odd ones.  Whole steps add up alike in any order.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            uses = np.stack([letter_use(t) for t in utf8(batch.column(0))])
+            yield pa.RecordBatch.from_arrays([pa.array([pack(np.rint(uses * USE_STEPS).astype(np.uint16))], pa.binary())], ["uses"])
+
+    docs.where("learnt").select("text").mapInArrow(measure, "uses binary").write.parquet(f"{folder}/letter-use")
+    uses = docs.sparkSession.read.schema("uses binary").parquet(f"{folder}/letter-use")
+    centres = np.zeros((0, 256))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in all_uses(batches):
+            own = (x.view(np.uint64) * np.arange(1, 129, 2, dtype=np.uint64)).sum(1, dtype=np.uint64)
+            chance = ((mixed(own + np.uint64(len(centres) + 1)) >> np.uint64(11)) + 0.5) / (1 << 53)
+            far = apart(x, centres).min(1) if len(centres) else np.ones(len(x))
+            turn = -np.log(chance) / np.maximum(far, 1e-9)
+            first = turn.argmin()
+            yield pa.RecordBatch.from_arrays([pa.array([turn[first]]), pa.array([x[first].tobytes()], pa.binary())], ["turn", "use"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = np.zeros(KINDS, np.int64), np.zeros((KINDS, 256), np.int64)
+        for x in all_uses(batches):
+            nearest = apart(x, centres).argmin(1)
+            n += np.bincount(nearest, minlength=KINDS)
+            total += np.stack([x[nearest == k].sum(0, dtype=np.int64) for k in range(KINDS)])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(np.repeat(n, 256)), pa.array(total.ravel())],
+                                         ["cell", "n", "total"])
+
+    while len(centres) < KINDS:
+        start = uses.mapInArrow(draw, "turn double, use binary").agg(F.min(F.struct("turn", "use")).alias("x")).first().x
+        if start is None:
+            return np.zeros((KINDS, 256))
+        centres = np.vstack([centres, np.frombuffer(start.use, np.uint16)])
+    for _ in range(20):
+        last, centres = centres, centres.copy()
+        sums = uses.mapInArrow(gather, "cell long, n long, total long").groupBy("cell").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        for r in sums.where("n > 0").collect():  # one a centre and letter
+            centres[divmod(r.cell, 256)] = r.total / r.n
+        if (centres == last).all():
+            break
+    return centres / USE_STEPS
+
+
 def part_bits(keys: int) -> int:
     """Leading bits of a hash that name its part."""
     return max(3, int(np.ceil(np.log2(max(keys, 1) / PART_KEYS))))
@@ -366,7 +412,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "context-mixing")
-    number_words(docs, find_kinds(docs)).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    number_words(docs, find_kinds(docs, folder)).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     in_blocks = blocks.where("word IS NOT NULL")
     (in_blocks.groupBy("word", "kind").agg(F.sum("n").alias("n"))
