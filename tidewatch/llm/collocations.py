@@ -47,22 +47,24 @@ class Words:
         import xxhash
 
         hashed = lambda words: np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
-        found: list[bytes] = []
-        ends = []
-        for text in utf8(part.column(1)):
-            found += filter(None, text.translate(_LETTERS).replace(b"\n", b" \n ").split(b" "))
-            found.append(b"\n")
-            ends.append(len(found))
-        coded = pa.array(found, pa.binary()).dictionary_encode()
+        texts = [text.translate(_LETTERS) + b"\n" for text in utf8(part.column(1))]
+        letters = np.frombuffer(b"".join(texts), np.uint8)
+        in_word = (letters != 32) & (letters != 10)
+        edge = np.diff(np.append(False, in_word).astype(np.int8))
+        start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        ends = np.append(0, np.cumsum(stop - start)).astype(np.int32)
+        coded = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(letters[in_word])]
+                                      ).dictionary_encode()
         self.known, self.codes = coded.dictionary, np.asarray(coded.indices).astype(np.int64)
-        row = np.repeat(np.arange(len(ends)), np.diff([0, *ends]))
+        row = np.searchsorted(np.cumsum(list(map(len, texts))), start, side="right")
         langs = part.column(0).dictionary_encode()
         self.langs, self.lang = langs.dictionary, np.asarray(langs.indices).astype(np.int64)[row]
         self.copies = np.asarray(part.column(2))[row]
         self.hashes = hashed(self.known.to_pylist())[self.codes]
         self.lang_hashes = hashed(utf8(self.langs))[self.lang]
-        breaks = np.flatnonzero(self.codes == self.known.index(pa.scalar(b"\n", pa.binary())).as_py()) if found else row
-        self.left = breaks[np.searchsorted(breaks, np.arange(len(row)))] - np.arange(len(row)) if found else row
+        #: Words from here to the end of the piece.
+        piece = np.bincount(np.cumsum(letters == 10)[start]) if len(start) else start
+        self.left = np.repeat(np.cumsum(piece), piece) - np.arange(len(start))
 
     def hash_of(self, at: np.ndarray, n: int) -> np.ndarray:
         """Hashes of the phrases of ``n`` words that start at the given places."""
