@@ -29,10 +29,10 @@ from tidewatch.llm.sieves import build_sieve, may_hold
 from tidewatch.session import new_output_dir
 
 #: Bytes of the text from a trigger on that are counted to settle a phrase, as a part of a match.
-SEEN_PART = 0.6
+SEEN_PART = 0.4
 #: Bytes that a trigger's hash covers.
 TRIGGER = 12
-SLICE = 2 << 20
+SLICE = 4 << 20
 #: Entries sorted together; triggers met more often are settled by grouping instead.
 LARGEST_SORT = 20_000
 
