@@ -8,90 +8,133 @@ can grow from it.  A phrase is extended only if this bound reaches the current
 floor, and the floor sinks until enough phrases above it are known to survive
 in every language.
 
-Two sweeps over the texts count words and pairs of frequent words; the runs of
-words whose neighbours form frequent pairs are then all that growing looks at.
+Two sweeps over the texts count words and, by hash, pairs of frequent words.  A
+third keeps the runs of words whose neighbours may form frequent pairs; they
+hold every candidate, so all further counting looks at them alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import read_rows, slices, utf8
+from tidewatch.llm.repeated_passages import RollingHash
 from tidewatch.llm.sieves import build_sieve, may_hold
 from tidewatch.session import new_output_dir
 
 LONGEST = 4
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: Lower-cases A-Z and turns what ends a piece of text into a line break, tabs into spaces.
 _LETTERS = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\v\f\r\t", bytes(range(97, 123)) + b"\n" * 9 + b" ")
 
 
-def phrase_hash(n: int) -> Column:
-    """Hash of a row's ``lang`` and ``phrase`` of ``n`` words; the same as in :class:`Words`."""
-    word = lambda i: F.xxhash64(F.split("phrase", " ").getItem(i))
-    turned = [F.shiftleft(word(i), i).bitwiseOR(F.shiftrightunsigned(word(i), 64 - i)) if i else word(0) for i in range(n)]
-    return reduce(Column.bitwiseXOR, turned, F.xxhash64("lang"))
-
-
 class Words:
     """The words of a batch of (lang, text, copies), piece after piece."""
 
     def __init__(self, part: pa.RecordBatch):
-        import xxhash
-
-        hashed = lambda words: np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
         texts = [text.translate(_LETTERS) + b"\n" for text in utf8(part.column(1))]
         letters = np.frombuffer(b"".join(texts), np.uint8)
-        in_word = (letters != 32) & (letters != 10)
-        edge = np.diff(np.append(False, in_word).astype(np.int8))
-        start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        ends = np.append(0, np.cumsum(stop - start)).astype(np.int32)
-        coded = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(letters[in_word])]
-                                      ).dictionary_encode()
-        self.known, self.codes = coded.dictionary, np.asarray(coded.indices).astype(np.int64)
-        row = np.searchsorted(np.cumsum(list(map(len, texts))), start, side="right")
+        self._letters, self._in_word = letters, (letters != 32) & (letters != 10)
+        edge = np.diff(np.append(False, self._in_word).astype(np.int8))
+        self._start, self._stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+        row = np.searchsorted(np.cumsum(list(map(len, texts))), self._start, side="right")
         langs = part.column(0).dictionary_encode()
         self.langs, self.lang = langs.dictionary, np.asarray(langs.indices).astype(np.int64)[row]
         self.copies = np.asarray(part.column(2))[row]
-        self.hashes = hashed(self.known.to_pylist())[self.codes]
-        self.lang_hashes = hashed(utf8(self.langs))[self.lang]
         #: Words from here to the end of the piece.
-        piece = np.bincount(np.cumsum(letters == 10)[start]) if len(start) else start
-        self.left = np.repeat(np.cumsum(piece), piece) - np.arange(len(start))
+        piece = np.bincount(np.cumsum(letters == 10)[self._start]) if len(row) else row
+        self.left = np.repeat(np.cumsum(piece), piece) - np.arange(len(row))
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        import xxhash
+
+        lang = np.fromiter((xxhash.xxh64_intdigest(x) for x in utf8(self.langs)), np.uint64, len(self.langs))
+        return RollingHash(self._letters, 0).of(self._start, self._stop) ^ lang[self.lang]
+
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        ends = np.append(0, np.cumsum(self._stop - self._start)).astype(np.int32)
+        letters = pa.py_buffer(self._letters[self._in_word])
+        return pa.Array.from_buffers(pa.binary(), len(self._start), [None, pa.py_buffer(ends), letters]).dictionary_encode()
 
     def hash_of(self, at: np.ndarray, n: int) -> np.ndarray:
-        """Hashes of the phrases of ``n`` words that start at the given places."""
-        turned = [self.hashes[at + i] << np.uint64(i) | (self.hashes[at + i] >> np.uint64(64 - i) if i else np.uint64(0))
-                  for i in range(n)]
-        return reduce(np.bitwise_xor, turned, self.lang_hashes[at])
+        """Hashes of the phrases of ``n`` words that start at the given places, by language."""
+        mixed = np.zeros(len(at), np.uint64)
+        for i in range(n):
+            mixed = (mixed ^ self._hashes[at + i]) * np.uint64(0xD6E8FEB86659FD93)
+            mixed ^= mixed >> np.uint64(32)
+        return mixed
 
     def counted(self, at: np.ndarray, n: int) -> pa.RecordBatch:
         """(lang, phrase, copies) of the distinct phrases that start at the given places."""
+        known, codes = self._coded.dictionary, np.asarray(self._coded.indices).astype(np.int64)
         key = self.lang[at]
         for i in range(n):
-            key = np.unique(key * len(self.known) + self.codes[at + i], return_inverse=True)[1] if i else (
-                key * len(self.known) + self.codes[at])
-        _, one, same = np.unique(key, return_index=True, return_inverse=True)
-        one = at[one]
-        words = [self.known.take(pa.array(self.codes[one + i])) for i in range(n)]
+            key = key * len(known) + codes[at + i]
+            if i:
+                key = np.unique(key, return_inverse=True)[1]
+        copies = np.bincount(key, self.copies[at]).astype(np.int64)
+        one = np.zeros(len(copies), np.int64)
+        one[key] = at
+        one, copies = one[copies > 0], copies[copies > 0]
+        words = [known.take(pa.array(codes[one + i])) for i in range(n)]
         phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary())) if n > 1 else words[0]
-        copies = np.bincount(same, self.copies[at], len(one)).astype(np.int64)
         return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[one])), phrase.cast(pa.string()),
                                            pa.array(copies)], ["lang", "phrase", "copies"])
 
+    def joined(self, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        """(lang, text, copies) of the runs of words from ``start`` to before ``stop``, with single spaces."""
+        keep = self._in_word.copy()
+        keep[self._stop] = True
+        text = self._letters[keep].tobytes().replace(b"\n", b" ")
+        ends = np.cumsum(self._stop - self._start + 1)
+        begin = (ends - (self._stop - self._start + 1))[start]
+        runs = [text[i:j].decode() for i, j in zip(begin.tolist(), (ends[stop - 1] - 1).tolist())]
+        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.lang[start])), pa.array(runs, pa.string()),
+                                           pa.array(self.copies[start])], ["lang", "text", "copies"])
+
+
+def phrase_sieve(phrases: DataFrame, n: int) -> Broadcast:
+    """The sieve of (lang, phrase), each of ``n`` words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, SLICE):
+            words = Words(part)
+            yield pa.RecordBatch.from_arrays([pa.array(words.hash_of(np.arange(0, len(words.left), n), n).view(np.int64))], ["hash"])
 
-def count_phrases(texts: DataFrame, n: int, sieve=None, rule: str = "both", least: int = 1) -> DataFrame:
+    hashes = phrases.select("lang", "phrase", F.lit(1).cast("long")).mapInArrow(run, "hash long")
+    return build_sieve(hashes, "hash", phrases.count())
+
+
+def frequent_pairs(texts: DataFrame, words: Broadcast, least: int) -> Broadcast:
+    """The sieve of all pairs of neighbouring words that pass the sieve and occur ``least`` times or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, SLICE):
+            found = Words(part)
+            passed = np.append(may_hold(words.value, found.hash_of(np.arange(len(found.left)), 1)), False)
+            at = np.flatnonzero((found.left >= 2) & passed[:-1] & passed[1:])
+            pair, same = np.unique(found.hash_of(at, 2), return_inverse=True)
+            copies = np.bincount(same, found.copies[at], len(pair)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(copies)], ["hash", "copies"])
+
+    found = texts.mapInArrow(run, "hash long, copies long").groupBy("hash").agg(F.sum("copies").alias("a"))
+    found = found.where(F.col("a") >= least).select("hash").checkpoint()
+    return build_sieve(found, "hash", found.count())
+
+
+def count_phrases(texts: DataFrame, n: int, sieve: Broadcast | None = None, rule: str = "either", least: int = 1) -> DataFrame:
     """(lang, phrase, a): how often each phrase of ``n`` words occurs in (lang, text, copies).
 
-    With a sieve, a phrase counts only if it lets pass ``both`` or ``either`` of the
-    phrases without its last and first word, or the phrase ``itself``.
+    With a sieve, a phrase counts only if it lets pass ``either`` of the phrases
+    without its last or first word, or the phrase ``itself``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
@@ -101,15 +144,15 @@ def count_phrases(texts: DataFrame, n: int, sieve=None, rule: str = "both", leas
                 at = at[may_hold(sieve.value, words.hash_of(at, n))]
             elif sieve:
                 first, last = (may_hold(sieve.value, words.hash_of(at + i, n - 1)) for i in (0, 1))
-                at = at[first & last if rule == "both" else first | last]
+                at = at[first | last]
             yield words.counted(at, n)
 
     return (texts.mapInArrow(run, "lang string, phrase string, copies long")
             .groupBy("lang", "phrase").agg(F.sum("copies").alias("a")).where(F.col("a") >= least))
 
 
-def frequent_runs(texts: DataFrame, pairs) -> DataFrame:
-    """(lang, text, copies): the longest runs of three words or more whose neighbours all pass the sieve."""
+def frequent_runs(texts: DataFrame, pairs: Broadcast) -> DataFrame:
+    """(lang, text, copies): the longest runs of words whose neighbours all pass the sieve."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
             words = Words(part)
@@ -117,14 +160,7 @@ def frequent_runs(texts: DataFrame, pairs) -> DataFrame:
             at = np.flatnonzero(words.left >= 2)
             linked[at] = may_hold(pairs.value, words.hash_of(at, 2))
             edge = np.diff(np.append(False, linked).astype(np.int8))
-            start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) + 1
-            long = stop - start >= 3
-            start, stop = start[long], stop[long]
-            flat = words.known.take(pa.array(words.codes)).to_pylist() if len(start) else []
-            yield pa.RecordBatch.from_arrays(
-                [words.langs.take(pa.array(words.lang[start])),
-                 pa.array([b" ".join(flat[i:j]) for i, j in zip(start, stop)], pa.binary()).cast(pa.string()),
-                 pa.array(words.copies[start])], ["lang", "text", "copies"])
+            yield words.joined(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) + 1)
 
     return (texts.mapInArrow(run, "lang string, text string, copies long")
             .groupBy("lang", "text").agg(F.sum("copies").alias("copies")))
@@ -164,15 +200,12 @@ def best_phrases(texts: DataFrame, top: int = 2000, least: int = 30, covered: in
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    def sieve(df: DataFrame, n: int):
-        return build_sieve(df.select(phrase_hash(n).alias("hash")), "hash", df.count())
-
     texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.lit(1).cast("long").alias("copies"))
     every_word = keep(count_phrases(texts, 1), "words")
     size = every_word.groupBy("lang").agg(F.sum("a").alias("n"))
     words = every_word.where(F.col("a") >= least)
-    pairs = keep(count_phrases(texts, 2, sieve(words, 1), least=least), "pairs")
-    runs = keep(frequent_runs(texts, sieve(pairs, 2)), "runs")
+    runs = keep(frequent_runs(texts, frequent_pairs(texts, phrase_sieve(words, 1), least)), "runs")
+    pairs = keep(count_phrases(runs, 2, least=least), "pairs")
     scored_pairs = keep(score_phrases(pairs, words), "scored-pairs")
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -181,12 +214,12 @@ def best_phrases(texts: DataFrame, top: int = 2000, least: int = 30, covered: in
         floors = (scored_pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= look)
                   .groupBy("lang").agg(F.when(F.count("*") == look, F.min("score")).otherwise(0).alias("floor")))
         open_ = lambda df: df.join(F.broadcast(floors), "lang").where("bound >= floor")
-        triples = keep(count_phrases(runs, 3, sieve(open_(scored_pairs), 2), "either", least), f"triples-{step}")
+        triples = keep(count_phrases(runs, 3, phrase_sieve(open_(scored_pairs), 2), "either", least), f"triples-{step}")
         scored = keep(score_phrases(triples, words.union(pairs)), f"scored-triples-{step}")
-        fours = keep(count_phrases(runs, 4, sieve(open_(scored), 3), "either", least), f"fours-{step}")
+        fours = keep(count_phrases(runs, 4, phrase_sieve(open_(scored), 3), "either", least), f"fours-{step}")
         # The last three words of a phrase of four may not have been worth growing, but its score needs their count.
         tails = fours.select("lang", F.substring_index("phrase", " ", -3).alias("phrase")).distinct()
-        triples = triples.union(count_phrases(runs, 3, sieve(tails, 3), "itself", least)).distinct()
+        triples = triples.union(count_phrases(runs, 3, phrase_sieve(tails, 3), "itself", least)).distinct()
         scored = scored_pairs.union(scored).union(score_phrases(fours, words.union(pairs).union(triples)))
         longer = triples.union(fours)
         inside = (longer.select("lang", F.expr("substring_index(phrase, ' ', size(split(phrase, ' ')) - 1)").alias("phrase"), "a")
