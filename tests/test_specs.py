@@ -8,7 +8,7 @@ import json
 import os
 import tempfile
 
-from tidewatch.sources.specs import read_monitor_specs, write_monitor_specs
+from tidewatch.sources.specs import ROOT_KEY, read_monitor_specs, write_monitor_specs
 
 SCHEMA = ("monitor_id string, name string, namespace string, monitor_type string, description string, "
           "warehouse_id string, entities array<string>, tags array<struct<name:string,value:string>>, "
@@ -54,3 +54,13 @@ def test_bad_files_give_error_rows(spark):
     assert errors == [("bad.yaml", "bad yaml"), ("noroot.yml", "missing root key 'monitors'")]
     good = [r for r in rows if not r["error"]]
     assert [(r["monitor_type"], r["name"], r["position"]) for r in good] == [("VOLUME", "v1", 0)]
+
+
+def test_values_that_are_not_text_are_read_as_text(spark):
+    folder = tempfile.mkdtemp(prefix="specs-")
+    with open(os.path.join(folder, "odd.yaml"), "w") as f:  # made up for the test
+        f.write(f"namespace: 7\n{ROOT_KEY}:\n  volume:\n  - {{name: 2024, warehouse_id: 3.5}}\n  - {{name: [a], warehouse_id: 2026-01-01}}\n"
+                "  - {name: yes}\n")
+    rows = read_monitor_specs(spark, folder).orderBy("position").collect()
+    assert [(r.namespace, r.name, r.warehouse_id, r.error) for r in rows] == [
+        ("7", "2024", "3.5", None), ("7", '["a"]', '"2026-01-01"', None), ("7", "true", None, None)]

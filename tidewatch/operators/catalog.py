@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.names import entity_parts, name_key, safe_name, strip_ws
+from tidewatch.functions.names import entity_parts, is_blank, name_key, safe_name, strip_ws
 from tidewatch.functions.sizing import broadcast_if_small
 from tidewatch.operators.lineage import is_report, watched_table_keys
 from tidewatch.plans.latest import current_objects
@@ -193,8 +193,8 @@ def blocklist_rules(objects: DataFrame) -> DataFrame:
     return cur.select(
         F.col("name").alias("rule_name"),
         p["resource_id"].alias("resource_id"), p["target_object_type"].alias("otype"),
-        p["match_type"].alias("match_type"), p["project"].alias("r_project"),
-        p["dataset"].alias("r_dataset"),
+        p["match_type"].alias("match_type"), F.when(~is_blank(p["project"]), p["project"]).alias("r_project"),
+        F.when(~is_blank(p["dataset"]), p["dataset"]).alias("r_dataset"),
         F.coalesce(F.lower(strip_ws(p["effect"])), F.lit("")).isin("", "block").alias("is_block"),
         F.regexp_extract("name", r"^[^:]*:(.*)$", 1).alias("pattern"),
     ).withColumn("level", F.try_element_at(level, F.col("otype")))
@@ -205,32 +205,62 @@ def _like_pattern(p):
     return F.regexp_replace(escaped, r"\*", "%")
 
 
+def _pattern_key(pattern, match_type):
+    """What a matching name must hold: all of it, a beginning, an ending or an inner part of up to three letters."""
+    head, tail = F.substring_index(pattern, "*", 1), F.substring_index(pattern, "*", -1)
+    inner = F.regexp_extract(pattern, r"\*([^*]{3})", 1)
+    return (F.when(match_type == "exact_match", F.concat(F.lit("="), pattern))
+            .when(~F.contains(pattern, F.lit("*")), F.concat(F.lit("="), pattern))
+            .when(head != "", F.concat(F.lit("^"), F.left(head, F.lit(3))))
+            .when(tail != "", F.concat(F.lit("$"), F.right(tail, F.lit(3))))
+            .when(inner != "", F.concat(F.lit("~"), inner))
+            .otherwise("*"))
+
+
+def _name_keys(name, kinds: set[str]):
+    """The keys of these kinds that a pattern matching this name can have."""
+    keys = {"=": [F.array(F.concat(F.lit("="), name))],
+            "^": [F.transform(F.sequence(F.lit(1), F.lit(3)), lambda n: F.concat(F.lit("^"), F.left(name, n)))],
+            "$": [F.transform(F.sequence(F.lit(1), F.lit(3)), lambda n: F.concat(F.lit("$"), F.right(name, n)))],
+            "~": [F.transform(F.sequence(F.lit(1), F.greatest(F.length(name) - 2, F.lit(1))),
+                              lambda n: F.concat(F.lit("~"), F.substring(name, n, F.lit(3))))],
+            "*": [F.array(F.lit("*"))]}
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *[k for kind in sorted(kinds) for k in keys[kind]]))
+
+
 def apply_collection_rules(assets: DataFrame, objects: DataFrame) -> DataFrame:
     """Per asset: collected or not, and the winning blocklist rule.
 
     A rule covers an asset of its warehouse when its pattern matches the
     field its type names (exact or '*' wildcard, case-sensitive) and its
     project / dataset, when given, are equal.  The narrowest covering type
-    wins, then block over allow.  Rules are configuration objects: the side
-    is broadcast after a size check, else joined on the warehouse id.
+    wins, then block over allow, then the smallest name.
+
+    Patterns are indexed by the letters they begin with, end with or hold, so
+    a name only meets rules that share some of its letters.  Each distinct name
+    of a warehouse is matched once.
     """
-    rules = blocklist_rules(objects).where(F.col("level").isNotNull()).withColumn(
-        "like_pattern", _like_pattern(F.col("pattern")))
-    rules = broadcast_if_small(rules)
-    a = assets.select("asset_id", "warehouse_id", "project", "dataset", "table_name")
-    target = (F.when(F.col("level") == 1, F.col("project"))
-              .when(F.col("level") == 2, F.col("dataset"))
-              .otherwise(F.col("table_name")))
-    pattern_ok = F.when(F.col("match_type") == "exact_match", target == F.col("pattern")).when(
-        F.col("match_type") == "wildcard", F.expr("target like like_pattern"))
-    covered = (a.join(rules, a["warehouse_id"] == rules["resource_id"])
-               .withColumn("target", target)
-               .where(pattern_ok
-                      & ((F.col("level") < 2) | F.col("r_project").isNull() | (F.col("r_project") == F.col("project")))
-                      & ((F.col("level") < 3) | F.col("r_dataset").isNull() | (F.col("r_dataset") == F.col("dataset")))))
-    winner = covered.groupBy("asset_id").agg(F.max_by(
-        F.struct("rule_name", "is_block"),
-        F.struct("level", "is_block", F.col("rule_name"))).alias("w"))
+    rules = blocklist_rules(objects).where(F.col("level").isNotNull() & (F.col("pattern") != "")).withColumns({
+        "like_pattern": _like_pattern(F.col("pattern")), "key": _pattern_key(F.col("pattern"), F.col("match_type"))})
+    rules = rules.where(F.col("match_type").isin("exact_match", "wildcard")).checkpoint()
+    kinds = {r.kind for r in rules.select(F.left("key", F.lit(1)).alias("kind")).distinct().collect()}
+    a = assets.select("asset_id", "warehouse_id", "project", "dataset", F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(c).alias("name"))
+        for level, c in enumerate(("project", "dataset", "table_name"), 1)])).alias("part")).select("*", "part.*").drop("part")
+    names = a.select("warehouse_id", "level", "name").distinct()
+    matches = (names.withColumn("key", F.explode(_name_keys(F.col("name"), kinds)))
+               .join(broadcast_if_small(rules.withColumnRenamed("resource_id", "warehouse_id")), ["warehouse_id", "level", "key"])
+               .where(F.when(F.col("match_type") == "exact_match", F.col("name") == F.col("pattern"))
+                      .otherwise(F.expr("name like like_pattern")))
+               .select("warehouse_id", "level", "name", "r_project", "r_dataset", "rule_name", "is_block"))
+    # Of rules with the same scope for the same name only the winner is needed.
+    order = F.struct((-F.col("level")).alias("level"), ~F.col("is_block"), "rule_name")
+    matches = (matches.groupBy("warehouse_id", "level", "name", "r_project", "r_dataset")
+               .agg(F.min_by(F.struct("rule_name", "is_block"), order).alias("w")).select("*", "w.*").drop("w"))
+    covered = a.join(matches, ["warehouse_id", "level", "name"]).where(
+        ((F.col("level") < 2) | F.col("r_project").isNull() | (F.col("r_project") == F.col("project")))
+        & ((F.col("level") < 3) | F.col("r_dataset").isNull() | (F.col("r_dataset") == F.col("dataset"))))
+    winner = covered.groupBy("asset_id").agg(F.min_by(F.struct("rule_name", "is_block"), order).alias("w"))
     return (assets.select("asset_id").join(winner, "asset_id", "left")
             .select("asset_id", F.coalesce(~F.col("w.is_block"), F.lit(True)).alias("collected"),
                     F.col("w.rule_name").alias("rule_name")))

@@ -105,6 +105,10 @@ def write_monitor_specs(monitors: DataFrame, path: str, root_key: str = ROOT_KEY
 def _parse_files(batches: Iterator[pd.DataFrame], root_key: str) -> Iterator[pd.DataFrame]:
     import yaml
     loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+
+    def text(value) -> str | None:  # YAML reads 2024 or yes as other types
+        return value if value is None or isinstance(value, str) else json.dumps(value, default=str)
+
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
@@ -118,7 +122,7 @@ def _parse_files(batches: Iterator[pd.DataFrame], root_key: str) -> Iterator[pd.
             if not isinstance(doc, dict) or not isinstance(doc.get(root_key), dict):
                 error(f"missing root key {root_key!r}")
                 continue
-            namespace = doc.get("namespace")
+            namespace = text(doc.get("namespace"))
             for section, items in doc[root_key].items():
                 if not isinstance(items, list):
                     out.append((path, namespace, str(section), None, None, None, None, "section is not a list"))
@@ -127,7 +131,7 @@ def _parse_files(batches: Iterator[pd.DataFrame], root_key: str) -> Iterator[pd.
                     if not isinstance(item, dict):
                         out.append((path, namespace, str(section), pos, None, None, None, "monitor is not a mapping"))
                         continue
-                    out.append((path, namespace, str(section), pos, item.get("name"), item.get("warehouse_id"),
+                    out.append((path, namespace, str(section), pos, text(item.get("name")), text(item.get("warehouse_id")),
                                 json.dumps(item, sort_keys=True, default=str), None))
         yield pd.DataFrame(out, columns=["path", "namespace", "monitor_type", "position", "name", "warehouse_id",
                                          "spec", "error"])
