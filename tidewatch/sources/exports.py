@@ -1,9 +1,9 @@
 """Bulk exports in and out.
 
 ``load_exports`` loads the monitor, alert, event and asset exports into dated
-tables; ``read_export_csv`` reads an export delivered as CSV (quoted
-newlines allowed, header spaces turned into '_').  ``export_workspace`` writes
-the seven entity sets in exchange layout with a manifest.
+tables; ``load_csv_export`` loads an export delivered as CSV files into a typed
+table and sets malformed records aside.  ``export_workspace`` writes the seven
+entity sets in exchange layout with a manifest.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.session import new_output_dir
 from tidewatch.sources.outputs import TEXT_OPTIONS, save_table
@@ -23,10 +24,56 @@ EXPORT_NAMES = ("monitors", "alerts", "events", "assets")
 log = logging.getLogger(__name__)
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export: header row, quoted fields that may span lines, inferred types."""
-    return (spark.read.option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("inferSchema", "true").csv(path))
+#: Quoted text keeps its spaces and line breaks; only an empty value without quotes is null.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def read_csv_export(spark: SparkSession, path: str, types: Mapping[str, str],
+                    time_format: str = TIME_FORMAT) -> tuple[DataFrame, DataFrame]:
+    """The accepted records of CSV files with a header, and the rejected ones.
+
+    Columns are named as in the header, lower-cased and with '_' for white space.
+    Those in ``types`` get that type, the others stay text.  A record is
+    rejected alone, with its file, text and the reason, if it has another number of
+    values than the header or a value that isn't of its column's type.  All files
+    must have the same header; a folder of none gives an AnalysisException.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    names = [re.sub(r"\s", "_", c.lower()) for c in header]
+    unknown = set(types) - set(names)
+    if unknown:
+        raise ValueError(f"the files have no columns {sorted(unknown)}")
+    schema = StructType([StructField(n, StringType()) for n in (*names, "_record")])
+    # Every column is written, as Spark only notices a missing value in columns that it reads.
+    staged = new_output_dir(spark, "csv") + "/records"
+    (spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="_record").schema(schema).csv(path)
+     .withColumn("_file", F.col("_metadata.file_path")).write.parquet(staged))
+    rows = spark.read.schema(schema.add("_file", StringType())).parquet(staged)
+
+    def typed(name: str, kind: str) -> Column:
+        return F.try_to_timestamp(name, F.lit(time_format)) if kind == "timestamp" else F.col(name).try_cast(kind)
+
+    reason = F.coalesce(F.when(F.col("_record").isNotNull(), F.lit(f"not {len(names)} values")), *[
+        F.when(F.col(n).isNotNull() & typed(n, kind).isNull(), F.concat(F.lit(f"{n} is no {kind}: "), F.col(n)))
+        for n, kind in types.items()], F.lit(None))
+    quoted = F.concat_ws(",", *[F.coalesce(F.concat(F.lit('"'), F.replace(F.col(n), F.lit('"'), F.lit('""')), F.lit('"')),
+                                           F.lit("")) for n in names])
+    rows = rows.withColumn("reason", reason)
+    accepted = rows.where("reason IS NULL").select(*[typed(n, types[n]).alias(n) if n in types else n for n in names])
+    rejected = rows.where("reason IS NOT NULL").select(
+        F.col("_file").alias("file"), F.coalesce("_record", quoted).alias("text"), "reason")
+    return accepted, rejected
+
+
+def load_csv_export(spark: SparkSession, path: str, table: str, types: Mapping[str, str], load_date: dt.date) -> DataFrame:
+    """Replace ``table`` by the records of CSV files, with their load date, and
+    ``<table>_rejected`` by those set aside.  Returns the loaded table."""
+    accepted, rejected = read_csv_export(spark, path, types)
+    root = new_output_dir(spark, table)
+    save_table(rejected, f"{table}_rejected", f"{root}/rejected")
+    return save_table(accepted.withColumn("load_date", F.lit(load_date)), table, f"{root}/accepted")
 
 
 def clean_columns(df: DataFrame) -> DataFrame:
@@ -76,14 +123,13 @@ def export_workspace(spark: SparkSession, entities: Mapping[str, tuple[DataFrame
     the manifest rows (entity, row_count)."""
     manifest = []
     for name, (df, fmt) in entities.items():
-        target = f"{path}/{name}"
-        writer = df.write.mode("errorifexists").options(**TEXT_OPTIONS)
+        written = Observation(name)
+        writer = (df.observe(written, F.count(F.lit(1)).alias("rows"))
+                  .write.mode("errorifexists").options(**TEXT_OPTIONS))
         if fmt == "csv":
             writer = writer.option("header", "true")
-        writer.format(fmt).save(target)
-        reread = spark.read.option("header", "true").option("multiLine", "true").format(fmt).load(target) if fmt == "csv" \
-            else spark.read.format(fmt).load(target)
-        manifest.append((name, f"{name}/", fmt, reread.count(), as_of))
+        writer.format(fmt).save(f"{path}/{name}")
+        manifest.append((name, f"{name}/", fmt, written.get.get("rows", 0), as_of))
     man = spark.createDataFrame(manifest, "entity string, file string, format string, row_count bigint, as_of timestamp")
     man.coalesce(1).write.mode("errorifexists").json(f"{path}/_manifest")
     return man.select("entity", "row_count")
