@@ -41,12 +41,14 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(at, step)
 
 
-def add_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+def add_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]],
+                size: int = SLICE_BYTES) -> DataFrame:
     """``df`` with computed columns appended.
 
     ``start`` runs once per task and returns the function that turns a batch
-    into one list or array per column of ``fields`` (a DDL string).  An input
-    column whose name equals a new one's, in any case, is replaced.
+    into one list or array per column of ``fields`` (a DDL string); batches are
+    cut to about ``size`` bytes.  An input column whose name equals a new one's,
+    in any case, is replaced.
     """
     new = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in new}
@@ -58,7 +60,7 @@ def add_columns(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.Rec
 
         compute = start()
         types = [to_arrow_type(f.dataType) for f in new]
-        for part in slices(batches):
+        for part in slices(batches, size):
             made = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(compute(part), types)]
             yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] + made, schema.names)
 

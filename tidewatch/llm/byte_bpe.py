@@ -15,6 +15,7 @@ import hashlib
 import heapq
 import os
 import re
+import sys
 from itertools import chain
 
 import numpy as np
@@ -30,8 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 RUNS = re.compile(f"[{SPACE}]{{2}}|\0")
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Memory that a task spends on words and their ids before it starts afresh, and that of a word's entry.
+REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 100
+SLICE = 4 << 20
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -129,41 +131,52 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> list[list[int]]:
     return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``df`` with ``ids``, the token ids of the text; null and empty texts have none."""
-    at = df.columns.index(text)
+class Encoder:
+    """Encodes texts batch by batch and remembers the ids of the words it has met."""
 
-    def start():
+    def __init__(self, ranks: dict[bytes, int]):
         import regex
 
-        merges, split = Merges(load_ranks(ranks_path)), regex.compile(PATTERN)
-        number: dict[str, int] = {}
-        known = pa.array([], pa.list_(pa.int32()))  # ids by the number of a word
+        self._merges, self._split = Merges(ranks), regex.compile(PATTERN)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[str, int] = {}
+        self._known = pa.array([], pa.list_(pa.int32()))  # ids by the number of a word
+        self._size = 0
+
+    def __call__(self, texts: list[bytes]) -> pa.ListArray:
+        """The token ids of each text."""
+        cut = [cut_words(x.decode()) for x in texts]
+        if self._size > REMEMBERED_BYTES:
+            self._forget()
+        number, ranks = self._number, self._merges.ranks
+        new = list(set(chain.from_iterable(cut)).difference(number))
+        number.update(zip(new, range(len(number), len(number) + len(new))))
+        parts = [[p.encode() for p in self._split.findall(w)] for w in new]
+        pieces = list(dict.fromkeys(chain.from_iterable(parts)))
+        ids = {p: [ranks[p]] for p in pieces if p in ranks}  # a whole token needs no merges
+        pieces = [p for p in pieces if p not in ids]
+        ids.update(zip(pieces, replay_merges(pieces, self._merges)))
+        found = pa.array([list(chain.from_iterable(map(ids.__getitem__, p))) for p in parts], self._known.type)
+        self._known = pa.concat_arrays([self._known, found])
+        self._size += found.nbytes + sum(map(sys.getsizeof, new)) + ENTRY_BYTES * len(new)
+
+        ends = np.cumsum([0, *map(len, cut)])
+        rows = self._known.take(np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int32, int(ends[-1])))
+        offsets = np.asarray(rows.offsets)[ends]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows.values)
 
-        def compute(batch):
-            nonlocal known
-            cut = [cut_words(x.decode()) for x in utf8(batch.column(at))]
-            if len(number) > REMEMBERED_WORDS:
-                number.clear()
-                known = known[:0]
-            new = list(set(chain.from_iterable(cut)).difference(number))
-            number.update(zip(new, range(len(number), len(number) + len(new))))
-            parts = [[p.encode() for p in split.findall(w)] for w in new]
-            pieces = list(dict.fromkeys(chain.from_iterable(parts)))
-            ids = {p: [merges.ranks[p]] for p in pieces if p in merges.ranks}  # a whole token needs no merges
-            pieces = [p for p in pieces if p not in ids]
-            ids.update(zip(pieces, replay_merges(pieces, merges)))
-            found = [list(chain.from_iterable(map(ids.__getitem__, p))) for p in parts]
-            known = pa.concat_arrays([known, pa.array(found, known.type)])
-
-            ends = np.cumsum([0, *map(len, cut)])
-            rows = known.take(np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int32, int(ends[-1])))
-            offsets = np.asarray(rows.offsets)[ends]
-            return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows.values)]
 
-        return compute
+def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``df`` with ``ids``, the token ids of the text; null and empty texts have none."""
+    at = df.columns.index(text)
+
+    def start():
+        encoder = Encoder(load_ranks(ranks_path))
+        return lambda batch: [encoder(utf8(batch.column(at)))]
 
-    return add_columns(df, "ids array<int>", start)
+    return add_columns(df, "ids array<int>", start, SLICE)
 
 
 def join_rows(table: pa.Array, ids: pa.ListArray) -> pa.BinaryArray:
@@ -198,19 +211,20 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None
     """Token count of every document, the digest of its ids (decimal, joined by
     spaces) and the digest of the text that the ids decode to."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = encode(read_rows(spark, data_dir, "documents", "doc_id", "text"), path).select("doc_id", "ids")
+    docs = read_rows(spark, data_dir, "documents", "doc_id", "text")
 
     def start():
-        tokens = token_table(load_ranks(path))
+        ranks = load_ranks(path)
+        encoder, tokens = Encoder(ranks), token_table(ranks)
         numbers = pa.array([b"%d " % i for i in range(len(tokens))], pa.binary())
         digest = lambda x: hashlib.sha256(x).hexdigest()
 
         def compute(batch):
-            ids = batch.column(1)
+            ids = encoder(utf8(batch.column(1)))
             return [ids.value_lengths().cast(pa.int64()),
                     [digest(x[:-1]) for x in join_rows(numbers, ids).to_pylist()],
                     [digest(x) for x in join_rows(tokens, ids).to_pylist()]]
 
         return compute
 
-    return add_columns(encoded, "n_tokens long, ids_sha256 string, decoded_sha256 string", start).drop("ids")
+    return add_columns(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", start, SLICE).drop("text")

@@ -253,13 +253,24 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
             alike = pa.array(similarity_range(x, y)[1] >= least)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(alike)
 
-    partner = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("p"))
-    pairs = (members.join(partner, "band").where(F.col("node") != F.col("p.node"))
-             .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
-    pairs = (pairs.join(sketches.withColumnsRenamed({"node": "a", "sketch": "x"}), "a")
-             .join(sketches.withColumnsRenamed({"node": "b", "sketch": "y"}), "b")
-             .select("a", "b", "x", "y").mapInArrow(unlike, "a long, b long"))
-    connect(pairs, "links")
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sketches allow a link."""
+        return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                .join(sketches.withColumnsRenamed({"node": "a", "sketch": "x"}), "a")
+                .join(sketches.withColumnsRenamed({"node": "b", "sketch": "y"}), "b")
+                .select("a", "b", "x", "y").mapInArrow(unlike, "a long, b long"))
+
+    # First each text meets one partner only, which connects most of a large group with as few links as texts.
+    first = F.min(F.struct(F.xxhash64("node").alias("order"), "node")).alias("p")
+    pairs = members.join(members.groupBy("band").agg(first), "band").groupBy("node").agg(F.min("p").alias("p"))
+    connect(alike(pairs.where(F.col("node") != F.col("p.node")).select(F.col("node").alias("a"), F.col("p.node").alias("b"))),
+            "links")
+    # Then those that are still apart from the first member of one of their bands.
+    placed = members.join(parts, "node")
+    first = F.min(F.struct(F.xxhash64("node").alias("order"), "node", "component")).alias("p")
+    pairs = (placed.join(placed.groupBy("band").agg(first), "band").where(F.col("component") != F.col("p.component"))
+             .select(F.col("node").alias("a"), F.col("p.node").alias("b")))
+    connect(alike(pairs), "links-apart")
 
     placed = members.join(parts, "node")
     mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
