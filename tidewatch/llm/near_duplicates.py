@@ -34,6 +34,7 @@ SKETCH_BITS = 1024
 #: over four standard errors of an estimate from 160 samples.
 MARGIN = 0.15
 TILE = 4000
+SLICE = 4 << 20
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -148,7 +149,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         sketch = pa.array(odd_sketches(samples, hashes, sizes[full]), pa.binary())
         return [sizes, pa.array(node.view(np.int64)).take(place), lists.take(place), sketch.take(place)]
 
-    return add_columns(docs, "n_shingles long, node long, bands array<long>, sketch binary", lambda: compute)
+    return add_columns(docs, "n_shingles long, node long, bands array<long>, sketch binary", lambda: compute, SLICE)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

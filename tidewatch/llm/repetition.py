@@ -20,6 +20,7 @@ from tidewatch.llm.batches import add_columns, read_rows, utf8
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
+SLICE = 4 << 20
 #: Passages of at least 2 ** 3 words count as repeats.
 SHORTEST_LEVEL = 3
 
@@ -116,7 +117,7 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
                 covered / np.maximum(sizes, 1), longest]
 
     return add_columns(df, "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                           "repeated_fraction double, longest_repeat long", lambda: compute)
+                           "repeated_fraction double, longest_repeat long", lambda: compute, SLICE)
 
 
 def judge_texts(df: DataFrame, text: str = "text", fewest_words: int = 50, most_repeated: float = 0.3,
