@@ -130,3 +130,9 @@ def load_lineage_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = load_graph(spark, *export_graph(ws.catalog_assets, ws.lineage_edges, path))
     save_table(edges, "lineage_pairs", f"{path}/pairs_table")
     return save_table(vertices, "lineage_vertices", f"{path}/vertices_table")
+
+
+def score_asset_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each asset matters by what is built on it."""
+    ws = Workspace(spark, data_dir)
+    return L.score_asset_importance(ws.catalog_assets, ws.lineage_edges)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewatch.functions.signing import verify_status
 from tidewatch.jobs import AS_OF
 from tidewatch.operators import incidents as I
 from tidewatch.operators import runs as R
+from tidewatch.operators.workspace import flatten_memberships
 from tidewatch.session import new_output_dir
 from tidewatch.sources.tables import Workspace
 
@@ -70,3 +73,18 @@ def table_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, the time under at least one incident up to AS_OF."""
     ws = Workspace(spark, data_dir)
     return I.table_downtime(ws.incident_events, ws.catalog_assets, AS_OF)
+
+
+def domain_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly incidents, downtime and uptime share of each domain, over the quarter up to AS_OF."""
+    ws = Workspace(spark, data_dir)
+    return I.domain_reliability(flatten_memberships(ws.workspace_objects), ws.catalog_assets, ws.incident_events,
+                                dt.datetime(2026, 9, 28, tzinfo=dt.timezone.utc), AS_OF)
+
+
+def missed_notifications(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Per incident, its first verified webhook delivery and whether that came within an hour."""
+    ws = Workspace(spark, data_dir)
+    deliveries = ws.webhook_deliveries
+    verified = deliveries.where(verify_status(spark, F.col("body"), F.col("signature"), key) == 200)
+    return I.missed_notifications(ws.incident_events, verified)

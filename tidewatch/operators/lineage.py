@@ -15,6 +15,8 @@ depth, not the number of roots.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -365,6 +367,33 @@ def lineage_components(assets: DataFrame, edges: DataFrame, max_rounds: int = 10
                     "component_size"))
 
 
+def score_asset_importance(assets: DataFrame, edges: DataFrame, passed: float = 0.85, error: float = 1e-5) -> DataFrame:
+    """(asset_id, score): an asset matters as much as what is built on it; scores add up to 1.
+
+    Every asset passes the part ``passed`` of its score to its sources, evenly;
+    without sources, to all assets.  That last rule, and what each asset has by
+    itself, give all assets the same amount, so scores are proportional to the
+    flow that starts with 1 everywhere.  Each round moves on only what the last
+    one moved, until no asset receives more than ``error``.
+    """
+    checkpoint_root(assets.sparkSession)
+    links = graph_edges(edges).where(F.col("src_id") != F.col("dst_id"))
+    vertices = (assets.select("asset_id").unionByName(edges.select(F.col("src_id").alias("asset_id")))
+                .unionByName(edges.select(F.col("dst_id").alias("asset_id"))).where("asset_id IS NOT NULL").distinct().checkpoint())
+    share = links.groupBy("dst_id").agg((F.lit(passed) / F.count("*")).alias("share"))
+    links = links.join(share, "dst_id").checkpoint()
+    moved = vertices.withColumn("flow", F.lit(1.0))
+    total = [moved]
+    while True:
+        moved = (links.join(moved, F.col("dst_id") == F.col("asset_id"))
+                 .groupBy(F.col("src_id").alias("asset_id")).agg(F.sum(F.col("flow") * F.col("share")).alias("flow")).checkpoint())
+        total.append(moved)
+        if (moved.agg(F.max("flow")).first()[0] or 0) <= error:
+            break
+    flow = reduce(DataFrame.unionAll, total).groupBy("asset_id").agg(F.sum("flow").alias("flow")).checkpoint()
+    return flow.select("asset_id", (F.col("flow") / F.lit(flow.agg(F.sum("flow")).first()[0] or 1.0)).alias("score"))
+
+
 def report_upstream_staleness(assets: DataFrame, edges: DataFrame, stats: DataFrame, as_of,
                               max_minutes: int = 1440) -> DataFrame:
     """How stale the inputs of each live report are at ``as_of``.
