@@ -16,3 +16,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_left_join(rows: DataFrame, lookup: DataFrame, keys: list[str], parts: int = 16) -> DataFrame:
+    """``rows`` with the columns of a smaller ``lookup``; rows that share a key are
+    spread over ``parts`` tasks, each with its own copy of the key's lookup row."""
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], "left").drop("_part")

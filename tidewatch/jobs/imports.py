@@ -40,3 +40,11 @@ def apply_monitor_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     snapshot, deleted = I.sync_monitors(ws.monitor_sheet, ws.monitor_defs)
     return _commit(spark, "monitor_sync", snapshot=snapshot, deleted=deleted)
+
+
+def apply_lineage_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage edges after registering the monitor sheet's rows as outside nodes fed by their tables."""
+    ws = Workspace(spark, data_dir)
+    requests = I.lineage_requests(ws.monitor_sheet, ws.catalog_assets)
+    snapshot, nodes, rejected = I.import_lineage(requests, I.keyed_edges(ws.lineage_edges, ws.catalog_assets))
+    return _commit(spark, "lineage_import", snapshot=snapshot, nodes=nodes, rejected=rejected)

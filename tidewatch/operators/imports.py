@@ -1,4 +1,4 @@
-"""Sheet imports that yield the next state: groups, audiences, blocklist, monitors.
+"""Sheet imports that yield the next state: groups, audiences, blocklist, monitors, lineage.
 
 Each function takes the sheet and the current objects and returns the whole
 next snapshot as a DataFrame, along with what a caller reports beside it.
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.names import blank_to_null, is_blank, strip_ws
+from tidewatch.functions.names import URN_SEP, blank_to_null, is_blank, name_key, strip_ws
+from tidewatch.functions.sizing import spread_left_join
 from tidewatch.operators.monitors import live, with_names
 from tidewatch.operators.workspace import MEMBERS_SCHEMA, flatten_audiences
 from tidewatch.plans.latest import current_objects, earliest_by, latest_by
@@ -157,3 +158,51 @@ def sync_monitors(sheet: DataFrame, monitors: DataFrame) -> tuple[DataFrame, Dat
     kept = synced.select("monitor_id").where("monitor_id is not null")
     deleted = old.join(kept, "monitor_id", "left_anti").select("monitor_id", *key)
     return untouched.unionByName(synced), deleted
+
+
+def keyed_edges(edges: DataFrame, assets: DataFrame) -> DataFrame:
+    """Lineage edges between vertex keys: an asset's urn, or its id as text if the
+    catalog lacks it."""
+    urns = assets.where("asset_id is not null").groupBy("asset_id").agg(F.min("urn").alias("urn"))
+    keyed = edges.select("src_id", "dst_id")
+    for column, key in (("src_id", "source_key"), ("dst_id", "destination_key")):
+        keyed = (spread_left_join(keyed, urns.withColumnRenamed("asset_id", column), [column])
+                 .withColumn(key, F.coalesce("urn", F.col(column).cast("string"))).drop("urn"))
+    return keyed.select("source_key", "destination_key")
+
+
+def lineage_requests(sheet: DataFrame, assets: DataFrame) -> DataFrame:
+    """The edges that a sheet of outside nodes asks for, one row per listed table.
+
+    Each of a row's ``entities`` feeds the node ``name`` of type ``monitor_type`` in
+    its warehouse.  Names match whatever their case and surrounding white space.
+    ``reason`` says why a request can't be met; the others have both vertex keys.
+    """
+    requests = sheet.select(
+        "seq", "warehouse_id", F.explode("entities").alias("entity"), F.lower(blank_to_null("name")).alias("name"),
+        F.lower(blank_to_null("monitor_type")).alias("type")).withColumn("table", name_key("entity"))
+    tables = (assets.groupBy("warehouse_id", name_key("full_table_id").alias("table"))
+              .agg(F.min_by(F.coalesce("urn", F.col("asset_id").cast("string")), "asset_id").alias("source_key")))
+    reason = (F.when(F.col("name").isNull(), "no name").when(F.col("type").isNull(), "no type")
+              .when(F.col("source_key").isNull(), "unknown table"))
+    return (spread_left_join(requests, tables, ["warehouse_id", "table"])
+            .withColumn("destination_key", F.concat("warehouse_id", F.lit(URN_SEP), "type", F.lit(URN_SEP), "name"))
+            .withColumn("reason", reason))
+
+
+def import_lineage(requests: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Next lineage graph: ``(snapshot, nodes, rejected)``.
+
+    ``graph`` has a source and a destination key per edge, as :func:`keyed_edges`
+    gives them.  The snapshot holds each edge once, ``added`` if the graph lacked
+    it.  ``nodes`` are the outside nodes that no edge led to before.
+    """
+    edge = ["source_key", "destination_key"]
+    accepted = requests.where("reason is null")
+    snapshot = (graph.select(*edge, F.lit(False).alias("added"))
+                .unionByName(accepted.select(*edge, F.lit(True).alias("added")))
+                .groupBy(*edge).agg(F.bool_and("added").alias("added")))
+    nodes = (accepted.select(F.col("destination_key").alias("node_key"), "name", "type", "warehouse_id").distinct()
+             .join(graph.select(F.col("destination_key").alias("node_key")).distinct(), "node_key", "left_anti"))
+    rejected = requests.where("reason is not null").select("seq", "warehouse_id", "entity", "name", "type", "reason")
+    return snapshot, nodes, rejected
