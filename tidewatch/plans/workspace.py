@@ -1,100 +1,110 @@
 """One import across every workspace entity.
 
-Entities are planned by their own planners; this module puts the plans
-side by side in a fixed entity order (blocklists, domains, tags, exclusion
-windows, data products, audiences, monitors), counts them, and commits them.
-
-``plan_workspace`` normalises each entity plan into a common long shape --
-(entity, entity_order, key, action, reason, detail) with the entity's own
-columns kept as JSON in ``detail`` -- so the union is one DataFrame and the
-counts are one aggregate with a pivot on a fixed list of actions (no extra
-job to discover the pivot values).
-
-``workspace_import`` validates each entity's input rows first: an entity
-with any invalid row is not committed, and the others still are.  Commit
-writes, in entity order, each entity's changes (rows whose action changes
-something) to a new folder under the run's root; nothing is written in
-place, so a failed or repeated run never damages an earlier result.
+Each entity comes with its current and its next snapshot, as the sheet imports
+give them.  Both are written to a new folder, entity after entity in a fixed
+order, so that no job plans more than one entity.  The plan is what differs
+between the two: rows that enter or leave a snapshot, along with the input rows
+that were rejected, each with its reason.  Rejected rows never keep the others
+out, and nothing is written in place, so a failed or repeated run can't damage
+an earlier result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.names import is_blank
+from tidewatch.functions.sizing import spread_left_join
 from tidewatch.session import new_output_dir
 from tidewatch.sources.outputs import TEXT_OPTIONS
 
 ENTITY_ORDER = ("blocklists", "domains", "tags", "exclusion_windows", "data_products", "audiences", "monitors")
-ACTIONS = ("create", "update", "delete", "add", "remove", "keep", "skip", "fail")
-CHANGES = ("create", "update", "delete", "add", "remove")
+ACTIONS = ("create", "add", "remove", "delete", "fail")
 
 
-def normalise_plan(entity: str, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An entity plan in the common shape; ``keys`` identify one change."""
-    others = [c for c in plan.columns if c not in ("action", "reason")]
-    reason = F.col("reason") if "reason" in plan.columns else F.lit(None).cast("string")
-    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-    return plan.select(F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"),
-                       key.alias("key"), F.col("action"), reason.alias("reason"),
-                       F.to_json(F.struct(*others), TEXT_OPTIONS).alias("detail"))
+@dataclass(frozen=True)
+class EntityImport:
+    """What an import does to one entity: its ``current`` and next rows
+    (``snapshot``) with equal columns, the columns in ``keys`` that tell its objects
+    apart, and the ``rejected`` input rows with a ``reason``, if there can be any."""
 
+    current: DataFrame
+    snapshot: DataFrame
+    keys: tuple[str, ...]
+    rejected: DataFrame | None = None
 
-def plan_workspace(plans: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> tuple[DataFrame, DataFrame]:
-    """(plan, counts): the union of every entity plan, and rows per entity and
-    action (one column per action, zeros filled)."""
-    unknown = set(plans) - set(ENTITY_ORDER)
+
+def planned_changes(current: DataFrame, snapshot: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``key, action, reason, rows, detail`` of each row in only one of two snapshots.
+
+    Rows of a new object are 'create', those of one that goes 'delete'; an object
+    that stays has 'add' and 'remove' for the rows it gains and loses.  ``rows``
+    counts equal rows; ``detail`` holds their columns as JSON.
+    """
+    key = F.to_json(F.struct(*keys), TEXT_OPTIONS)
+    sides = (current.withColumn("_side", F.lit(-1)).unionByName(snapshot.withColumn("_side", F.lit(1)))
+             .select(key.alias("key"), F.to_json(F.struct(*current.columns), TEXT_OPTIONS).alias("detail"), "_side"))
+    changed = sides.groupBy("key", "detail").agg(F.sum("_side").alias("gain")).where("gain <> 0")
+    objects = sides.groupBy("key").agg(F.min("_side").alias("first"), F.max("_side").alias("last"))
+    action = (F.when(F.col("first") == 1, "create").when(F.col("last") == -1, "delete")
+              .when(F.col("gain") > 0, "add").otherwise("remove"))
+    return spread_left_join(changed, objects, ["key"]).select(
+        "key", action.alias("action"), F.lit(None).cast("string").alias("reason"), F.abs("gain").alias("rows"), "detail")
+
+
+def stage_imports(imports: Mapping[str, EntityImport], root: str) -> dict[str, str]:
+    """Write the snapshots and rejected rows of every entity; returns their folders in entity order."""
+    unknown = set(imports) - set(ENTITY_ORDER)
     if unknown:
         raise ValueError(f"unknown entities {sorted(unknown)}")
-    parts = [normalise_plan(e, *plans[e]) for e in ENTITY_ORDER if e in plans]
-    plan = parts[0]
-    for p in parts[1:]:
-        plan = plan.unionByName(p)
-    counts = (plan.groupBy("entity", "entity_order").pivot("action", list(ACTIONS)).count()
-              .na.fill(0, list(ACTIONS)))
-    return plan, counts
-
-
-def invalid_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Input rows with a blank required value, with the missing columns."""
-    missing = F.filter(F.array(*[F.when(is_blank(F.col(c).cast("string")), F.lit(c)) for c in required]),
-                       lambda x: x.isNotNull())
-    return rows.withColumn("missing", missing).where(F.size("missing") > 0)
-
-
-def workspace_import(spark: SparkSession, plans: Mapping[str, tuple[DataFrame, Sequence[str]]],
-                     inputs: Mapping[str, tuple[DataFrame, Sequence[str]]], root: str | None = None) -> DataFrame:
-    """Validate, plan and commit every entity in entity order.
-
-    ``inputs`` maps an entity to its input rows and required columns.  The
-    combined plan is computed once and written (partitioned by entity);
-    counts and commits read that copy.  Returns one row per entity: its
-    validity, invalid input rows, plan counts per action, rows committed and
-    the folder they went to.
-    """
-    root = root or new_output_dir(spark, "workspace_import")
-    plan, _ = plan_workspace(plans)
-    plan.write.mode("errorifexists").partitionBy("entity").parquet(f"{root}/plan")
-    written = spark.read.parquet(f"{root}/plan")
-    counts = (written.groupBy("entity", "entity_order").pivot("action", list(ACTIONS)).count()
-              .na.fill(0, list(ACTIONS)))
-    summary = []
-    for entity in ENTITY_ORDER:
-        if entity not in plans:
+    folders = {}
+    for place, entity in enumerate(ENTITY_ORDER):
+        if entity not in imports:
             continue
-        rows, required = inputs.get(entity, (None, ()))
-        bad = invalid_rows(rows, required).count() if rows is not None and required else 0
-        target = f"{root}/{ENTITY_ORDER.index(entity)}_{entity}"
-        committed = 0
-        if bad == 0:
-            changes = written.where((F.col("entity") == entity) & F.col("action").isin(*CHANGES))
-            changes.write.mode("errorifexists").parquet(target)
-            committed = spark.read.parquet(target).count()
-        summary.append((entity, ENTITY_ORDER.index(entity), bad == 0, bad, committed,
-                        target if bad == 0 else None))
-    result = spark.createDataFrame(summary, "entity string, entity_order int, valid boolean, invalid_rows bigint, "
-                                            "committed bigint, path string")
-    return result.join(counts.drop("entity_order"), "entity", "left").orderBy("entity_order")
+        part, folders[entity] = imports[entity], f"{root}/{place}_{entity}"
+        rejected = part.rejected
+        if rejected is None:
+            rejected = part.snapshot.where("false").withColumn("reason", F.lit(None).cast("string"))
+        for name, rows in (("current", part.current), ("snapshot", part.snapshot), ("rejected", rejected)):
+            rows.write.mode("errorifexists").parquet(f"{folders[entity]}/{name}")
+    return folders
+
+
+def plan_of(spark: SparkSession, imports: Mapping[str, EntityImport], folders: Mapping[str, str]) -> DataFrame:
+    """The combined plan of staged imports: the changes of every entity, and its
+    rejected rows as 'fail'."""
+    parts = []
+    for entity, folder in folders.items():
+        current, snapshot, rejected = (spark.read.parquet(f"{folder}/{name}") for name in ("current", "snapshot", "rejected"))
+        failed = rejected.select(
+            F.lit(None).cast("string").alias("key"), F.lit("fail").alias("action"), "reason", F.lit(1).cast("long").alias("rows"),
+            F.to_json(F.struct(*[c for c in rejected.columns if c != "reason"]), TEXT_OPTIONS).alias("detail"))
+        parts.append(planned_changes(current, snapshot, imports[entity].keys).unionByName(failed).select(
+            F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def plan_workspace(spark: SparkSession, imports: Mapping[str, EntityImport], root: str | None = None) -> DataFrame:
+    """Every planned row, with the rows of its entity and action as ``planned``."""
+    root = root or new_output_dir(spark, "plan_workspace")
+    plan_of(spark, imports, stage_imports(imports, root)).write.mode("errorifexists").parquet(f"{root}/plan")
+    plan = spark.read.parquet(f"{root}/plan")
+    counts = plan.groupBy("entity", "action").agg(F.sum("rows").alias("planned"))
+    return plan.join(F.broadcast(counts), ["entity", "action"], "left")  # at most one count per entity and action
+
+
+def workspace_import(spark: SparkSession, imports: Mapping[str, EntityImport], root: str | None = None) -> DataFrame:
+    """Plan and commit every entity; returns one row each: the planned rows per
+    action, the rows of the next snapshot and the folder that holds it."""
+    root = root or new_output_dir(spark, "workspace_import")
+    folders = stage_imports(imports, root)
+    plan_of(spark, imports, folders).write.mode("errorifexists").parquet(f"{root}/plan")
+    counts = (spark.read.parquet(f"{root}/plan").groupBy("entity").pivot("action", list(ACTIONS)).agg(F.sum("rows")))
+    committed = [(entity, ENTITY_ORDER.index(entity), spark.read.parquet(f"{folder}/snapshot").count(), f"{folder}/snapshot")
+                 for entity, folder in folders.items()]
+    return (spark.createDataFrame(committed, "entity string, entity_order int, committed long, path string")
+            .join(counts, "entity", "left").na.fill(0, list(ACTIONS)).orderBy("entity_order"))
