@@ -15,6 +15,7 @@ from tidewatch.operators import importers as P
 from tidewatch.operators import imports as I
 from tidewatch.operators import tags as T
 from tidewatch.operators import workspace as W
+from tidewatch.operators.monitors import live
 from tidewatch.plans import workspace as plans
 from tidewatch.sources.outputs import read_back, write_tables
 from tidewatch.sources.tables import Workspace
@@ -107,7 +108,7 @@ def plan_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_imports(ws: Workspace) -> dict[str, plans.EntityImport]:
     """Current and next state of every entity, from the sheets, the imported tags
-    and the exported exclusion windows; a current state is what an empty sheet leaves."""
+    and the exported exclusion windows, which a target without any receives."""
     sheet, objects, none = ws.object_sheet, ws.workspace_objects, F.lit(False)
 
     def groups(kind: str) -> plans.EntityImport:
@@ -129,8 +130,8 @@ def entity_imports(ws: Workspace) -> dict[str, plans.EntityImport]:
                                    unknown.unionByName(blank_keys.select(unknown.columns))),
         "exclusion_windows": plans.EntityImport(wanted.where(none), wanted, ("object_id",), windows.where("action = 'fail'")),
         "data_products": groups("data_product"),
-        "audiences": plans.EntityImport(I.import_audiences(sheet.where(none), objects)[0], audiences, ("audience_name",), nameless),
-        "monitors": plans.EntityImport(I.sync_monitors(ws.monitor_sheet.where(none), ws.monitor_defs)[0].drop("action"),
+        "audiences": plans.EntityImport(W.flatten_audiences(objects), audiences, ("audience_name",), nameless),
+        "monitors": plans.EntityImport(I.defined_monitors(live(ws.monitor_defs)),
                                        I.sync_monitors(ws.monitor_sheet, ws.monitor_defs)[0].drop("action"), ("monitor_id",)),
     }
 

@@ -124,10 +124,15 @@ def import_blocklist(sheet: DataFrame, objects: DataFrame) -> tuple[DataFrame, D
     return snapshot, scoped.join(scoped.where("added").select("scope").distinct(), "scope", "left_semi")
 
 
+def defined_monitors(monitors: DataFrame, *extra: str) -> DataFrame:
+    """Monitors with the fields that define them; missing lists are empty ones."""
+    return (monitors.select("monitor_id", *extra, "namespace", "name", *MONITOR_FIELDS)
+            .withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in ("entities", "audiences")}))
+
+
 def _named(monitors: DataFrame) -> DataFrame:
     """Monitors with their definition, unnamed ones under their generated name."""
-    return (with_names(monitors.select("monitor_id", "seq", "namespace", "name", *MONITOR_FIELDS))
-            .withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in ("entities", "audiences")}))
+    return with_names(defined_monitors(monitors, "seq"))
 
 
 def sync_monitors(sheet: DataFrame, monitors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -140,10 +145,7 @@ def sync_monitors(sheet: DataFrame, monitors: DataFrame) -> tuple[DataFrame, Dat
     key = ["namespace", "name"]
     listed = sheet.select("namespace").distinct()
     current = live(monitors)
-    untouched = current.join(listed, "namespace", "left_anti").select(
-        "monitor_id", *key, *[F.coalesce(c, F.array().cast("array<string>")).alias(c)
-                              if c in ("entities", "audiences") else c for c in MONITOR_FIELDS],
-        F.lit("skip").alias("action"))
+    untouched = defined_monitors(current.join(listed, "namespace", "left_anti")).withColumn("action", F.lit("skip"))
 
     wanted = latest_by(_named(sheet.withColumn("monitor_id", F.col("seq").cast("string"))), key, [F.col("seq")],
                        list(MONITOR_FIELDS))

@@ -1,8 +1,8 @@
 """One import across every workspace entity.
 
 Each entity comes with its current and its next snapshot, as the sheet imports
-give them.  Both are written to a new folder, entity after entity in a fixed
-order, so that no job plans more than one entity.  The plan is what differs
+give them.  Both are written to a new folder first, so that no job plans more
+than one entity.  The plan is what differs
 between the two: rows that enter or leave a snapshot, along with the input rows
 that were rejected, each with its reason.  Rejected rows never keep the others
 out, and nothing is written in place, so a failed or repeated run can't damage
@@ -12,6 +12,7 @@ an earlier result.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +24,7 @@ from tidewatch.session import new_output_dir
 from tidewatch.sources.outputs import TEXT_OPTIONS
 
 ENTITY_ORDER = ("blocklists", "domains", "tags", "exclusion_windows", "data_products", "audiences", "monitors")
+WRITERS = 4
 ACTIONS = ("create", "add", "remove", "delete", "fail")
 
 
@@ -57,20 +59,16 @@ def planned_changes(current: DataFrame, snapshot: DataFrame, keys: tuple[str, ..
 
 
 def stage_imports(imports: Mapping[str, EntityImport], root: str) -> dict[str, str]:
-    """Write the snapshots and rejected rows of every entity; returns their folders in entity order."""
+    """Write the snapshots and rejected rows of every entity, a few at a time;
+    returns their folders in entity order."""
     unknown = set(imports) - set(ENTITY_ORDER)
     if unknown:
         raise ValueError(f"unknown entities {sorted(unknown)}")
-    folders = {}
-    for place, entity in enumerate(ENTITY_ORDER):
-        if entity not in imports:
-            continue
-        part, folders[entity] = imports[entity], f"{root}/{place}_{entity}"
-        rejected = part.rejected
-        if rejected is None:
-            rejected = part.snapshot.where("false").withColumn("reason", F.lit(None).cast("string"))
-        for name, rows in (("current", part.current), ("snapshot", part.snapshot), ("rejected", rejected)):
-            rows.write.mode("errorifexists").parquet(f"{folders[entity]}/{name}")
+    folders = {entity: f"{root}/{place}_{entity}" for place, entity in enumerate(ENTITY_ORDER) if entity in imports}
+    tables = [(getattr(imports[entity], name), f"{folder}/{name}") for entity, folder in folders.items()
+              for name in ("current", "snapshot", "rejected") if getattr(imports[entity], name) is not None]
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        list(pool.map(lambda table: table[0].write.mode("errorifexists").parquet(table[1]), tables))
     return folders
 
 
@@ -79,12 +77,15 @@ def plan_of(spark: SparkSession, imports: Mapping[str, EntityImport], folders: M
     rejected rows as 'fail'."""
     parts = []
     for entity, folder in folders.items():
-        current, snapshot, rejected = (spark.read.parquet(f"{folder}/{name}") for name in ("current", "snapshot", "rejected"))
-        failed = rejected.select(
-            F.lit(None).cast("string").alias("key"), F.lit("fail").alias("action"), "reason", F.lit(1).cast("long").alias("rows"),
-            F.to_json(F.struct(*[c for c in rejected.columns if c != "reason"]), TEXT_OPTIONS).alias("detail"))
-        parts.append(planned_changes(current, snapshot, imports[entity].keys).unionByName(failed).select(
-            F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"), "*"))
+        current, snapshot = (spark.read.parquet(f"{folder}/{name}") for name in ("current", "snapshot"))
+        rows = planned_changes(current, snapshot, imports[entity].keys)
+        if imports[entity].rejected is not None:
+            rejected = spark.read.parquet(f"{folder}/rejected")
+            detail = F.to_json(F.struct(*[c for c in rejected.columns if c != "reason"]), TEXT_OPTIONS)
+            rows = rows.unionByName(rejected.select(
+                F.lit(None).cast("string").alias("key"), F.lit("fail").alias("action"), "reason",
+                F.lit(1).cast("long").alias("rows"), detail.alias("detail")))
+        parts.append(rows.select(F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
