@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from tidewatch.session import new_output_dir
 from tidewatch.sources.outputs import TEXT_OPTIONS
 
 ENTITY_ORDER = ("blocklists", "domains", "tags", "exclusion_windows", "data_products", "audiences", "monitors")
-WRITERS = 4
+WRITERS = 2
 ACTIONS = ("create", "add", "remove", "delete", "fail")
 
 
@@ -74,8 +73,7 @@ def stage_imports(imports: Mapping[str, EntityImport], root: str) -> dict[str, s
 
 def plan_of(spark: SparkSession, imports: Mapping[str, EntityImport], folders: Mapping[str, str]) -> DataFrame:
     """The combined plan of staged imports: the changes of every entity, and its
-    rejected rows as 'fail'."""
-    parts = []
+    rejected rows as 'fail'.  Each entity's part is written by itself, beside its snapshot."""
     for entity, folder in folders.items():
         current, snapshot = (spark.read.parquet(f"{folder}/{name}") for name in ("current", "snapshot"))
         rows = planned_changes(current, snapshot, imports[entity].keys)
@@ -85,15 +83,15 @@ def plan_of(spark: SparkSession, imports: Mapping[str, EntityImport], folders: M
             rows = rows.unionByName(rejected.select(
                 F.lit(None).cast("string").alias("key"), F.lit("fail").alias("action"), "reason",
                 F.lit(1).cast("long").alias("rows"), detail.alias("detail")))
-        parts.append(rows.select(F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+        rows.select(F.lit(entity).alias("entity"), F.lit(ENTITY_ORDER.index(entity)).alias("entity_order"),
+                    "*").write.mode("errorifexists").parquet(f"{folder}/plan")
+    return spark.read.parquet(*[f"{folder}/plan" for folder in folders.values()])
 
 
 def plan_workspace(spark: SparkSession, imports: Mapping[str, EntityImport], root: str | None = None) -> DataFrame:
     """Every planned row, with the rows of its entity and action as ``planned``."""
     root = root or new_output_dir(spark, "plan_workspace")
-    plan_of(spark, imports, stage_imports(imports, root)).write.mode("errorifexists").parquet(f"{root}/plan")
-    plan = spark.read.parquet(f"{root}/plan")
+    plan = plan_of(spark, imports, stage_imports(imports, root))
     counts = plan.groupBy("entity", "action").agg(F.sum("rows").alias("planned"))
     return plan.join(F.broadcast(counts), ["entity", "action"], "left")  # at most one count per entity and action
 
@@ -103,8 +101,7 @@ def workspace_import(spark: SparkSession, imports: Mapping[str, EntityImport], r
     action, the rows of the next snapshot and the folder that holds it."""
     root = root or new_output_dir(spark, "workspace_import")
     folders = stage_imports(imports, root)
-    plan_of(spark, imports, folders).write.mode("errorifexists").parquet(f"{root}/plan")
-    counts = (spark.read.parquet(f"{root}/plan").groupBy("entity").pivot("action", list(ACTIONS)).agg(F.sum("rows")))
+    counts = plan_of(spark, imports, folders).groupBy("entity").pivot("action", list(ACTIONS)).agg(F.sum("rows"))
     committed = [(entity, ENTITY_ORDER.index(entity), spark.read.parquet(f"{folder}/snapshot").count(), f"{folder}/snapshot")
                  for entity, folder in folders.items()]
     return (spark.createDataFrame(committed, "entity string, entity_order int, committed long, path string")
