@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewatch.functions.sizing import block_join, union_sizes
-from tidewatch.operators.lineage import incidents_upstream_of_reports
+from tidewatch.operators.lineage import incident_blast_radius, incidents_upstream_of_reports
 
 
 def busy_workspace(spark, n: int):
@@ -67,6 +67,13 @@ def test_incidents_of_reports_are_counted_without_listing_them_for_each(spark):
     assert most_rows(flags) < 10 * n
 
 
+def test_reports_of_incidents_are_counted_without_listing_them_for_each(spark):
+    n = 300
+    radius = incident_blast_radius(*busy_workspace(spark, n))
+    assert {r["incident_id"]: r["downstream_reports"] for r in radius.collect()} == {i: n for i in range(n)} | {n: 1}
+    assert most_rows(radius) < 10 * n
+
+
 def test_block_join_equals_a_join(spark):
     left = spark.range(60).select((F.col("id") % 4).alias("k"), F.col("id").alias("a"))
     right = spark.range(90).select((F.col("id") % 5).alias("k"), F.col("id").alias("b"))
