@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewatch.functions.sizing import block_join, union_sizes
+from tidewatch.functions.sizing import block_join, spread_left_join, union_sizes
 from tidewatch.operators.lineage import incident_blast_radius, incidents_upstream_of_reports
 
 
@@ -90,3 +90,12 @@ def test_union_sizes_equal_sets(spark):
                       spark.createDataFrame(members, "part int, member int"))
     want = {g: {m for q, m in members if (g, q) in groups} for g, _ in groups}
     assert {r["group"]: r["size"] for r in got.collect()} == {g: len(s) for g, s in want.items() if s}
+
+
+def test_a_lookup_is_copied_only_for_the_rows_that_need_it(spark):
+    rows = spark.range(100).select(F.when(F.col("id") < 60, 7).when(F.col("id") < 98, F.col("id")).alias("k"), "id")
+    lookup = spark.range(1000).where("id != 61").select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    got = spread_left_join(rows, lookup, ["k"])
+    assert sorted(map(tuple, got.select("id", "v").collect())) == [
+        (i, 14 if i < 60 else None if i in (61, 98, 99) else 2 * i) for i in range(100)]
+    assert most_rows(got) <= 1000
