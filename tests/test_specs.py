@@ -8,6 +8,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tidewatch.sources.specs import ROOT_KEY, read_monitor_specs, write_monitor_specs
 
 SCHEMA = ("monitor_id string, name string, namespace string, monitor_type string, description string, "
@@ -42,6 +44,18 @@ def test_write_then_read_round_trip(spark):
     assert m3["entities"] == ["a", None] and "schedule" not in m3 and m3["tags"] == [{"name": "k"}]
 
 
+def test_documents_of_a_large_namespace_stay_small(spark):
+    n = 40_000
+    monitors = spark.range(n).select(F.col("id").cast("string").alias("monitor_id"), F.lit("VOLUME").alias("monitor_type"),
+                                     F.when(F.col("id") > 9, "ui").alias("namespace"), F.col("id").alias("seq"))
+    path = os.path.join(tempfile.mkdtemp(prefix="specs-"), "out")
+    write_monitor_specs(monitors, path)
+    rows = read_monitor_specs(spark, path).groupBy("path", "namespace").count().collect()
+    assert sum(r["count"] for r in rows if r["namespace"] == "ui") == n - 10
+    assert sum(r["count"] for r in rows) == n
+    assert max(r["count"] for r in rows) < 1300
+
+
 def test_bad_files_give_error_rows(spark):
     folder = tempfile.mkdtemp(prefix="specs-bad-")
     # Made up for the test: one file that is not YAML, one without the root key, one good file.

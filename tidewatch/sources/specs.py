@@ -10,14 +10,15 @@ Writing: YAML documents per namespace, in sections by monitor type::
       - {...}
 
 Each monitor is one line in JSON flow style (valid YAML), built JVM-side with
-``to_json``; null, blank and empty fields are left out.  A namespace is split
-by a hash of the monitor id into several self-contained documents (each with
-its own headers), so a namespace holding most monitors is still written by
-many tasks; within a document the lines are sorted by (section, seq).  No
-document is ever assembled in memory: the sort spills like any other.
+``to_json``; null, blank and empty fields are left out.  A large namespace is
+split by a hash of the monitor id into self-contained documents (each with
+its own headers) of about the same size, so a namespace holding most monitors
+is still written by many tasks, and a reader can parse any document in memory;
+within a document the lines are sorted by (section, seq).  No document is ever
+assembled in memory: the sort spills like any other.
 
 Reading: a folder of YAML files (any layout) is listed by the ``binaryFile``
-source, and each file is parsed in a Python worker with ``mapInPandas``.
+source, and each file is parsed by itself in a Python worker with ``mapInPandas``.
 Every monitor becomes one row (namespace, section, position, name, spec as
 JSON text); a file that is not valid YAML, or lacks the root key, gives one
 error row instead, so a bad file never stops the others.
@@ -33,9 +34,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tidewatch.functions.sizing import broadcast_if_small
+
 ROOT_KEY = "monitors"
-# Documents a namespace is split into, by a hash of the monitor id.
-DOCUMENTS_PER_NAMESPACE = 16
+# A namespace with more monitors is split into documents of about this many.
+MONITORS_PER_DOCUMENT = 1000
 SPEC_ROW_SCHEMA = ("path string, namespace string, monitor_type string, position int, name string, "
                    "warehouse_id string, spec string, error string")
 
@@ -65,15 +68,18 @@ def _pruned(c: Column, dtype) -> Column:
     return c
 
 
-def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY, chunks: int = DOCUMENTS_PER_NAMESPACE) -> DataFrame:
+def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY, per_document: int = MONITORS_PER_DOCUMENT) -> DataFrame:
     """(namespace, chunk, section, rank, seq, line) rows making up the
-    documents: each namespace is split by a hash of the monitor id into up to
-    ``chunks`` documents, each with its own namespace, root and section
-    headers, then one line per monitor."""
+    documents: each namespace is split by a hash of the monitor id into
+    documents of about ``per_document`` monitors, each with its own namespace,
+    root and section headers, then one line per monitor."""
     types = {f.name: f.dataType for f in monitors.schema.fields}
     cols = [c for c in SPEC_FIELDS if c in types]
     body = F.to_json(F.struct(*[_pruned(F.col(c), types[c]).alias(c) for c in cols]))
-    m = monitors.select("namespace", F.pmod(F.xxhash64("monitor_id"), F.lit(chunks)).cast("int").alias("chunk"),
+    documents = monitors.groupBy(F.col("namespace").alias("_namespace")).agg(
+        F.ceil(F.count("*") / per_document).alias("_documents"))
+    sized = monitors.join(broadcast_if_small(documents), F.col("namespace").eqNullSafe(F.col("_namespace")))
+    m = sized.select("namespace", F.pmod(F.xxhash64("monitor_id"), "_documents").cast("int").alias("chunk"),
                         F.lower("monitor_type").alias("section"), "seq",
                         F.concat(F.lit("  - "), body).alias("line"))
     sections = m.groupBy("namespace", "chunk", "section").agg(F.min("seq").alias("seq"))
@@ -90,11 +96,11 @@ def spec_lines(monitors: DataFrame, root_key: str = ROOT_KEY, chunks: int = DOCU
 
 
 def write_monitor_specs(monitors: DataFrame, path: str, root_key: str = ROOT_KEY,
-                        chunks: int = DOCUMENTS_PER_NAMESPACE) -> DataFrame:
+                        per_document: int = MONITORS_PER_DOCUMENT) -> DataFrame:
     """Write YAML documents under ``path/namespace=<ns>/chunk=<n>/``, a
-    namespace split into up to ``chunks`` documents written by as many
-    tasks.  Returns (namespace, monitor_type, monitors) counts."""
-    lines = spec_lines(monitors, root_key, chunks)
+    namespace split into documents of about ``per_document`` monitors.
+    Returns (namespace, monitor_type, monitors) counts."""
+    lines = spec_lines(monitors, root_key, per_document)
     (lines.repartition("namespace", "chunk")
      .sortWithinPartitions("namespace", "chunk", "section", "rank", "seq", "line")
      .select("namespace", "chunk", "line")
@@ -109,32 +115,31 @@ def _parse_files(batches: Iterator[pd.DataFrame], root_key: str) -> Iterator[pd.
     def text(value) -> str | None:  # YAML reads 2024 or yes as other types
         return value if value is None or isinstance(value, str) else json.dumps(value, default=str)
 
-    for batch in batches:
+    def parse(path: str, content) -> list[tuple]:
+        try:
+            doc = yaml.load(bytes(content).decode("utf-8"), Loader=loader)
+        except (yaml.YAMLError, UnicodeDecodeError) as exc:
+            return [(path, None, None, None, None, None, None, f"bad yaml: {str(exc).splitlines()[0]}")]
+        if not isinstance(doc, dict) or not isinstance(doc.get(root_key), dict):
+            return [(path, None, None, None, None, None, None, f"missing root key {root_key!r}")]
+        namespace = text(doc.get("namespace"))
         out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            def error(msg):
-                out.append((path, None, None, None, None, None, None, msg))
-            try:
-                doc = yaml.load(bytes(content).decode("utf-8"), Loader=loader)
-            except (yaml.YAMLError, UnicodeDecodeError) as exc:
-                error(f"bad yaml: {str(exc).splitlines()[0]}")
-                continue
-            if not isinstance(doc, dict) or not isinstance(doc.get(root_key), dict):
-                error(f"missing root key {root_key!r}")
+        for section, items in doc[root_key].items():
+            if not isinstance(items, list):
+                out.append((path, namespace, str(section), None, None, None, None, "section is not a list"))
                 continue
-            namespace = text(doc.get("namespace"))
-            for section, items in doc[root_key].items():
-                if not isinstance(items, list):
-                    out.append((path, namespace, str(section), None, None, None, None, "section is not a list"))
+            for pos, item in enumerate(items):
+                if not isinstance(item, dict):
+                    out.append((path, namespace, str(section), pos, None, None, None, "monitor is not a mapping"))
                     continue
-                for pos, item in enumerate(items):
-                    if not isinstance(item, dict):
-                        out.append((path, namespace, str(section), pos, None, None, None, "monitor is not a mapping"))
-                        continue
-                    out.append((path, namespace, str(section), pos, text(item.get("name")), text(item.get("warehouse_id")),
-                                json.dumps(item, sort_keys=True, default=str), None))
-        yield pd.DataFrame(out, columns=["path", "namespace", "monitor_type", "position", "name", "warehouse_id",
-                                         "spec", "error"])
+                out.append((path, namespace, str(section), pos, text(item.get("name")), text(item.get("warehouse_id")),
+                            json.dumps(item, sort_keys=True, default=str), None))
+        return out
+
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            yield pd.DataFrame(parse(path, content), columns=["path", "namespace", "monitor_type", "position", "name",
+                                                              "warehouse_id", "spec", "error"])
 
 
 def read_monitor_specs(spark: SparkSession, path: str, root_key: str = ROOT_KEY,
