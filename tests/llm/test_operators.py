@@ -109,6 +109,23 @@ def test_near_duplicates_equal_a_full_comparison(docs):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_near_misses_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Texts made up for the test: 16 copies with 20 other words each, so any two share 78 % of their shingles.
+    base = [f"w{k}" for k in range(640)]
+    copies = [" ".join(f"x{n}" if k % 32 == 2 * n else w for k, w in enumerate(base)) for n in range(16)]
+    compared, confirm = [], near_duplicates._confirm
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return confirm(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, size=2).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in found) and len(found) == 16
+    assert compared[-1] == 0
+
+
 def test_copies_without_id_keep_their_group(spark):
     """Made-up texts: exact copies and a near copy, some without id."""
     text = " ".join(f"w{i}" for i in range(40))

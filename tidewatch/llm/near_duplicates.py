@@ -10,8 +10,9 @@ texts compared.  Every link is confirmed on the full sets.
 
 Equal sets are one node from the start.  A band's members are compared with one
 of them, not with each other, which connects most of a large group of near
-copies.  What is still apart but shares a band is then compared in full, tile
-by tile, so no link is missed that the bands offer.
+copies.  What is still apart but shares a band is then compared tile by tile on
+hashes of the sets, so no link is missed that the bands offer and near misses,
+whose number may grow with the square of a group, never leave their tile.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SKETCH_BITS = 1024
 #: over four standard errors of an estimate from 160 samples.
 MARGIN = 0.15
 TILE = 4000
+#: Larger sets are thinned out to at most about so many hashes when tiles are compared.
+THINNED = 1000
 SLICE = 4 << 20
 
 _rng = np.random.default_rng(20)
@@ -124,6 +127,47 @@ def similarity_range(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return low, np.minimum(high, sampled + MARGIN)
 
 
+def hash_limits(sizes: np.ndarray) -> np.ndarray:
+    """Below which 32-bit hashes of sets of these sizes are kept, 2^32 where all are."""
+    return 1 << 32 - np.ceil(np.log2(np.maximum(sizes / THINNED, 1))).astype(np.int64)
+
+
+def thinned_sets(texts: DataFrame, size: int) -> DataFrame:
+    """``node, hashes``: the sorted 32-bit hashes of each text's shingles (node, text), fewer of large sets."""
+    def compute(batch):
+        hashes, sizes = shingle_hashes(utf8(batch.column(1)), size)
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        return [[x[x < limit].tobytes() for x, limit in zip(np.split(short, np.cumsum(sizes)[:-1]), hash_limits(sizes))]]
+
+    return add_columns(texts.select("node", "text"), "hashes binary", lambda: compute, SLICE).drop("text")
+
+
+class ThinnedSets:
+    """The sets of a tile, compared one with many."""
+
+    def __init__(self, hashes: list[bytes], sizes: np.ndarray):
+        self.limits, self.n = hash_limits(sizes), np.fromiter(map(len, hashes), np.int64, len(hashes)) // 4
+        self.starts, self.flat = np.cumsum(self.n) - self.n, np.frombuffer(b"".join(hashes), np.uint32)
+        distinct, self.number = np.unique(self.flat, return_inverse=True)
+        self.held = np.zeros(len(distinct), np.int64)
+
+    def similarity_range(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest similarity of set ``i`` to the others.
+
+        They differ by one hash that sets may share by chance, and by four standard errors where sets are thinned out.
+        """
+        own = slice(self.starts[i], self.starts[i] + self.n[i])
+        self.held[self.number[own]] = 1
+        limit, n = np.minimum(self.limits[others], self.limits[i]), self.n[others]
+        first = np.cumsum(n) - n
+        at = np.repeat(self.starts[others] - first, n) + np.arange(n.sum())
+        both = np.add.reduceat(self.held[self.number[at]], first)
+        total = np.add.reduceat((self.flat[at] < np.repeat(limit, n)).astype(np.int64), first) + np.searchsorted(self.flat[own], limit)
+        self.held[self.number[own]] = 0
+        error = np.where(limit < 1 << 32, 2 / np.sqrt(total - both), 0)
+        return (both - 1) / (total - both + 1) - error, both / (total - both) + error
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``docs`` with ``n_shingles``, ``node`` (a hash of the set), ``bands`` and ``sketch``.
 
@@ -177,7 +221,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 
 def _compare_tiles(least: float):
-    """Pairs of a band's members that lie in different components and may be alike by their sketches.
+    """Pairs of a band's members that lie in different components and are alike by their hashes.
 
     If a node is surely alike to some of another component, one of those is enough.
     """
@@ -186,13 +230,18 @@ def _compare_tiles(least: float):
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
         bands = np.array(table["bands"].to_pylist(), np.int64)
         band = table["band"][0].as_py()
+        sets = ThinnedSets(table["hashes"].to_pylist(), np.ascontiguousarray(sketch[:, -8:]).view(np.int64)[:, 0])
         left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
         a, b = [], []
         for i in left:
             found = right[part[right] != part[i]]
             found = found[node[found] > node[i]] if side[i] == 0 else found
             found = found[bands[found, (bands[found] == bands[i]).argmax(axis=1)] == band]  # the first band they share
-            low, high = similarity_range(sketch[found], sketch[i])
+            found = found[similarity_range(sketch[found], sketch[i])[1] >= least]
+            if not len(found):
+                continue
+            runs = [sets.similarity_range(i, found[k:k + 500]) for k in range(0, len(found), 500)]
+            low, high = (np.concatenate(x) for x in zip(*runs))
             found, low = found[high >= least], low[high >= least]
             sure = found[low >= least]
             sure = sure[np.unique(part[sure], return_index=True)[1]]
@@ -282,9 +331,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     meets = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(
         F.least(t, tile).alias("i"), F.greatest(t, tile).alias("j"),
         F.when(t == tile, 0).when(tile < t, 1).otherwise(2).alias("side")))
-    rest = (placed.join(mixed, "band", "left_semi").join(nodes.select("node", "bands", "sketch"), "node")
-            .select("band", "node", "component", "bands", "sketch", F.explode(meets).alias("m"))
-            .select("band", "m.i", "m.j", "m.side", "node", "component", "bands", "sketch")
+    apart = placed.join(mixed, "band", "left_semi")
+    sets = thinned_sets(texts.join(apart.select("node").distinct(), "node", "left_semi"), size)
+    rest = (apart.join(nodes.select("node", "bands", "sketch"), "node").join(sets, "node")
+            .select("band", "node", "component", "bands", "sketch", "hashes", F.explode(meets).alias("m"))
+            .select("band", "m.i", "m.j", "m.side", "node", "component", "bands", "sketch", "hashes")
             .groupBy("band", "i", "j").applyInArrow(_compare_tiles(least), "a long, b long"))
     connect(rest, "links-rest")
 
