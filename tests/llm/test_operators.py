@@ -10,6 +10,7 @@ from collections import Counter
 from io import BytesIO
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,21 @@ def test_quality_of_odd_texts(docs):
     assert len(rows) == docs.count() and all(not r.kept for r in rows if not r.text)
 
 
+def test_encoding_takes_a_megabyte_of_text_at_a_time(spark, monkeypatch, tmp_path):
+    class SizeOfSlice:
+        def __init__(self, ranks):
+            pass
+
+        def __call__(self, texts):
+            return pa.array([[sum(map(len, texts))]] * len(texts), pa.list_(pa.int32()))
+
+    monkeypatch.setattr(byte_bpe, "Encoder", SizeOfSlice)
+    (tmp_path / "ranks").write_bytes(b"YQ== 0\n")
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    sizes = [r["ids"][0] for r in byte_bpe.encode(docs, str(tmp_path / "ranks")).collect()]
+    assert len(sizes) == 300 and max(sizes) <= 1 << 20
+
+
 def test_near_duplicates_equal_a_full_comparison(docs):
     def shingles(text: str | None) -> frozenset:
         w = (text or "").encode().lower().split()

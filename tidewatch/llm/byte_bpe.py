@@ -176,7 +176,8 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
         encoder = Encoder(load_ranks(ranks_path))
         return lambda batch: [encoder(utf8(batch.column(at)))]
 
-    return add_columns(df, "ids array<int>", start, SLICE)
+    # Workers that other steps have used before still hold memory of theirs; smaller slices leave room for it.
+    return add_columns(df, "ids array<int>", start, SLICE // 4)
 
 
 def join_rows(table: pa.Array, ids: pa.ListArray) -> pa.BinaryArray:
