@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tidewatch.llm import near_duplicates, repetition
 
 OWN = ("score", "kept", "n_words", "copy", "row_hash", "copies", "size")
 
@@ -55,3 +58,18 @@ def test_stages_keep_the_columns_of_the_table(spark, docs, data_dir, tmp_path):
 def test_stages_take_an_empty_table(spark, docs, data_dir):
     for name, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, docs.where("false"), data_dir).count() == 0, name
+
+
+@pytest.mark.parametrize("step", [repetition.measure_texts, lambda docs: near_duplicates.signatures(docs, 5)])
+def test_steps_need_little_memory_for_large_batches(spark, docs, monkeypatch, step):
+    """A batch of 4 MB of made-up words, as Spark hands it to a Python worker."""
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run, rng = step(docs.select("doc_id", "text")), random.Random(3)
+    known = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(5000)]
+    batch = pa.record_batch({"doc_id": range(1400), "text": [" ".join(rng.choices(known, k=500)) for _ in range(1400)]})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in run(iter([batch]))) == 1400
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import add_columns, read_rows, utf8, words
+from tidewatch.llm.batches import add_columns, read_rows, slices, utf8, words
 from tidewatch.operators.lineage import lineage_components
 from tidewatch.session import new_output_dir
 
@@ -37,7 +37,7 @@ MARGIN = 0.15
 TILE = 4000
 #: Larger sets are thinned out to at most about so many hashes when tiles are compared.
 THINNED = 1000
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -207,7 +207,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, set()
-        for batch in batches:
+        for batch in slices(batches, SLICE):
             alike = []
             for x, y in zip(utf8(batch.column(2)), utf8(batch.column(3))):
                 if y != last:

@@ -20,7 +20,7 @@ from tidewatch.llm.batches import add_columns, read_rows, utf8
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
-SLICE = 4 << 20
+SLICE = 1 << 20
 #: Passages of at least 2 ** 3 words count as repeats.
 SHORTEST_LEVEL = 3
 
