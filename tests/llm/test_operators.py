@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zipfile
 from collections import Counter
 from io import BytesIO
@@ -235,6 +236,20 @@ def test_model_scores(docs):
     assert context_mixing.score_documents(empty(docs).withColumn("learnt", F.lit(True))).count() == 0
 
 
+def test_context_mixing_leaves_no_shuffles_of_its_steps(spark, docs):
+    def shuffles() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {n for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = shuffles()
+    context_mixing.score_documents(docs.withColumn("learnt", F.lit(True)))
+    until = time.monotonic() + 10
+    while (left := shuffles() - before) and time.monotonic() < until:  # files go in the background
+        time.sleep(0.2)
+    assert not left
+
+
 def test_kinds_cover_all_training_documents(spark, tmp_path):
     """Made-up texts in eight alphabets; each centre is the exact mean of its own."""
     rng = random.Random(8)
