@@ -109,7 +109,10 @@ def test_encoding_takes_a_megabyte_of_text_at_a_time(spark, monkeypatch, tmp_pat
     assert len(sizes) == 300 and max(sizes) <= 1 << 20
 
 
-def test_near_duplicates_equal_a_full_comparison(docs):
+@pytest.mark.parametrize("tile", [near_duplicates.TILE, 2])
+def test_near_duplicates_equal_a_full_comparison(docs, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
+
     def shingles(text: str | None) -> frozenset:
         w = (text or "").encode().lower().split()
         return frozenset(zip(w, w[1:])) if len(w) > 1 else frozenset((x,) for x in w)
@@ -126,6 +129,24 @@ def test_near_duplicates_equal_a_full_comparison(docs):
     assert near_duplicates.near_duplicate_groups(empty(docs)).count() == 0
 
 
+def test_tiles_of_a_band_compare_other_components_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 10)
+    # Bands by their members' components: a large one with a main component, a small one, and one that is connected.
+    bands = {1: [7] * 80 + [8] * 12 + list(range(100, 113)), 2: [5, 5, 6], 3: [4] * 30}
+    rows = [(b, 1000 * b + k, c, len(parts)) for b, parts in bands.items() for k, c in enumerate(parts)]
+    placed = spark.createDataFrame(rows, "band long, node long, component long, n long")
+    groups = {}
+    for r in near_duplicates.in_tiles(placed).collect():
+        for t in range(r.met):
+            groups.setdefault((r.band, min(t, r.tile), max(t, r.tile)), []).append((r.node, r.component, r.tile))
+    met = Counter((min(x, y), max(x, y)) for (_, i, j), group in groups.items() for x in group for y in group
+                  if x[0] < y[0] and x[1] != y[1] and {x[2], y[2]} == {i, j})
+    apart = {(x[1], y[1]) for x in rows for y in rows if x[0] == y[0] and x[1] < y[1] and x[2] != y[2]}
+    assert {(x[0], y[0]) for x, y in met} == apart and set(met.values()) == {1}
+    assert not any(group[0][0] // 1000 == 1 and {c for _, c, _ in group} == {7} for group in groups.values())
+    assert max(map(len, groups.values())) < 50
+
+
 def test_near_misses_are_not_compared_pair_by_pair(spark, monkeypatch):
     # Texts made up for the test: 16 copies with 20 other words each, so any two share 78 % of their shingles.
     base = [f"w{k}" for k in range(640)]

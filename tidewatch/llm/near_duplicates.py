@@ -34,7 +34,8 @@ SKETCH_BITS = 1024
 #: Candidates whose estimate lies this far below the threshold are dropped:
 #: over four standard errors of an estimate from 160 samples.
 MARGIN = 0.15
-TILE = 4000
+#: Comparing a tile takes time by the square of its texts, so large ones would hold up a task.
+TILE = 500
 #: Larger sets are thinned out to at most about so many hashes when tiles are compared.
 THINNED = 1000
 SLICE = 1 << 20
@@ -220,6 +221,26 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return joined.mapInArrow(check, "a long, b long")
 
 
+def in_tiles(placed: DataFrame) -> DataFrame:
+    """``band, node, component, tile, met``: bands of several components, cut into tiles.
+
+    ``placed`` has the members of each band with their component and the band's size ``n``.  A node has to meet the
+    tiles numbered below ``met``.  In a band of several tiles the largest component has tiles of its own, the last
+    ones; they meet all others but not each other, as their texts are connected already.
+    """
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+             .where("parts > 1").select("band", "main"))
+    cut = F.col("n") > TILE
+    in_main = cut & (F.col("component") == F.col("main.component"))
+    main_tiles = F.ceil(F.col("main.size") / TILE)
+    other_tiles = F.ceil((F.col("n") - F.when(cut, F.col("main.size")).otherwise(0)) / TILE)
+    number = F.xxhash64("node")
+    tile = F.when(in_main, other_tiles + F.pmod(number, main_tiles)).otherwise(F.pmod(number, other_tiles))
+    met = other_tiles + F.when(cut & ~in_main, main_tiles).otherwise(0)
+    return placed.join(mixed, "band").select("band", "node", "component", tile.cast("int").alias("tile"), met.cast("int").alias("met"))
+
+
 def _compare_tiles(least: float):
     """Pairs of a band's members that lie in different components and are alike by their hashes.
 
@@ -322,16 +343,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
              .select(F.col("node").alias("a"), F.col("p.node").alias("b")))
     connect(alike(pairs), "links-apart")
 
-    placed = members.join(parts, "node")
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("band"))
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
+    apart = in_tiles(members.join(parts, "node"))
     # Each pair of tiles meets once: side 0 within a tile, 1 and 2 across two tiles.
-    meets = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(
+    tile = F.col("tile")
+    meets = F.transform(F.sequence(F.lit(0), F.col("met") - 1), lambda t: F.struct(
         F.least(t, tile).alias("i"), F.greatest(t, tile).alias("j"),
         F.when(t == tile, 0).when(tile < t, 1).otherwise(2).alias("side")))
-    apart = placed.join(mixed, "band", "left_semi")
     sets = thinned_sets(texts.join(apart.select("node").distinct(), "node", "left_semi"), size)
     rest = (apart.join(nodes.select("node", "bands", "sketch"), "node").join(sets, "node")
             .select("band", "node", "component", "bands", "sketch", "hashes", F.explode(meets).alias("m"))
